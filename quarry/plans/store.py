@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import classify_first_match, utc_month_start, whole_hours_between
 from quarry.operators.relational import conditional_share, top_n_with_ties, top_row_per_group
 from quarry.operators.stats import approx_quartiles
+from quarry.streaming.running import running_totals
 from quarry.tables import read_tables
 
 MONEY = "decimal(14,2)"
@@ -519,3 +520,39 @@ REPORT_SQL = {
     "renter_rental_profile": RENTER_RENTAL_PROFILE_SQL,
     "renter_top_category": RENTER_TOP_CATEGORY_SQL,
 }
+
+
+# --------------------------------------------------------------------------- streamed totals
+
+def rental_rows_stream(spark: SparkSession, source: str, schema) -> DataFrame:
+    """Rentals read as a stream of Parquet files landed in ``source``."""
+    return spark.readStream.schema(schema).parquet(source)
+
+
+def stream_category_counts(spark: SparkSession, rentals: DataFrame, inventory: DataFrame, film_category: DataFrame,
+                           category: DataFrame, checkpoint: str, store: str) -> DataFrame:
+    """Running rentals per category name from a rental stream; published after each trigger.
+
+    Rentals join the static copy and category tables; uncategorised films count under a
+    null category and two-category films count in both.
+    """
+    listed = film_category.select("film_id", "category_id").join(_categories(category), "category_id", "left")
+    labelled = (rentals.select("inventory_id").join(inventory.select("inventory_id", "film_id"), "inventory_id")
+                .join(listed, "film_id", "left"))
+    result = running_totals(spark, labelled, ["category"], [F.count(F.lit(1)).alias("rental_count")], checkpoint,
+                            store)
+    return result.select("category", F.col("rental_count").cast("bigint"))
+
+
+def stream_city_hours(spark: SparkSession, rentals: DataFrame, renter: DataFrame, checkpoint: str,
+                      store: str) -> DataFrame:
+    """Running rentals, unreturned rentals and whole hours per renter city from a rental stream."""
+    rows = rental_hours(rentals.select("customer_id", "rental_date", "return_date")).join(
+        renter.select("customer_id", "city"), "customer_id")
+    result = running_totals(spark, rows, ["city"], [
+        F.count(F.lit(1)).alias("rentals"),
+        F.count_if(F.col("return_date").isNull()).alias("unreturned"),
+        F.sum("hours").alias("total_hours"),
+    ], checkpoint, store)
+    return result.select("city", F.col("rentals").cast("bigint"), F.col("unreturned").cast("bigint"),
+                         F.col("total_hours").cast("bigint"))
