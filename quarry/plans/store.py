@@ -524,9 +524,12 @@ REPORT_SQL = {
 
 # --------------------------------------------------------------------------- streamed totals
 
-def rental_rows_stream(spark: SparkSession, source: str, schema) -> DataFrame:
+def rental_rows_stream(spark: SparkSession, source: str, schema, files_per_trigger: int | None = None) -> DataFrame:
     """Rentals read as a stream of Parquet files landed in ``source``."""
-    return spark.readStream.schema(schema).parquet(source)
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(source)
 
 
 def stream_category_counts(spark: SparkSession, rentals: DataFrame, inventory: DataFrame, film_category: DataFrame,

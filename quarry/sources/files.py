@@ -96,3 +96,14 @@ def read_partition(spark: SparkSession, path: str, schema: T.StructType, column:
     files are never listed for reading.
     """
     return spark.read.schema(schema).parquet(path).where(F.col(column) == F.lit(value))
+
+
+def normalize_csv(spark: SparkSession, source: str, target: str, columns: Iterable[str]) -> DataFrame:
+    """Parse headed CSV and rewrite it to a separate folder with one quoting style (every
+    field quoted, inner quotes doubled) and no added index column.  No type inference and
+    no trimming: every field is rewritten as the text it had.  Returns the rewritten rows."""
+    names = list(columns)
+    rows = read_csv_text(spark, source, names, tokens=None)
+    (rows.write.mode("overwrite").option("header", True).option("quoteAll", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(target))
+    return read_csv_text(spark, target, names, tokens=None)

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.columns import null_tokens
 from quarry.sources.files import MISSING_TOKENS
@@ -48,15 +49,28 @@ def load_landed(spark: SparkSession, landing: str, raw: str, checkpoint: str, fi
     _run(rows.writeStream.format("parquet").option("checkpointLocation", checkpoint), raw)
 
 
-def promote(spark: SparkSession, source: str, target: str, checkpoint: str,
-            files_per_trigger: int | None = None) -> None:
-    """Append the rows added to ``source`` since the last run to ``target``, unchanged."""
+def start_promote(spark: SparkSession, source: str, target: str, checkpoint: str,
+                  files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start appending the rows added to ``source`` since the last run to ``target``.
+
+    The column list is looked up from ``source`` itself.  Returns the running query.
+    """
     schema = spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     rows = reader.parquet(source).select(*schema.fieldNames())
-    _run(rows.writeStream.format("parquet").option("checkpointLocation", checkpoint), target)
+    return (rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start(target))
+
+
+def promote(spark: SparkSession, source: str, target: str, checkpoint: str,
+            files_per_trigger: int | None = None) -> None:
+    """Append the rows added to ``source`` since the last run to ``target``, unchanged."""
+    query = start_promote(spark, source, target, checkpoint, files_per_trigger)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
 
 
 class LayerPaths:
