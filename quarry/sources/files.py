@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from quarry.functions.columns import null_tokens
 
-CORRUPT = "_corrupt_record"
 MISSING_TOKENS = ("NULL", "null", "")
 
 
@@ -23,23 +22,27 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, header:
                    rename_hyphens: bool = True) -> tuple[DataFrame, DataFrame]:
     """Read headed CSV with a declared schema; return (well-formed rows, rejected lines).
 
-    Lines that do not fit the schema are kept aside with their raw text instead of failing
-    the job or turning silently into nulls.  The header line is never a data row.
+    Fields are parsed as text and converted to the declared types; a line with a field
+    that does not convert is set aside with the names of the failing fields instead of
+    failing the job or silently becoming nulls.  The header line is never a data row.
     """
-    with_corrupt = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType(), True)])
-    raw = (
-        spark.read.schema(with_corrupt)
-        .option("header", header)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .csv(path)
-    )
     names = [f.name for f in schema.fields]
+    text = read_csv_text(spark, path, names, header=header, tokens=None).select(
+        *[F.when(F.col(f"`{n}`") != "", F.col(f"`{n}`")).alias(n) for n in names])
+    typed = {f.name: (F.col(f"`{f.name}`") if isinstance(f.dataType, T.StringType)
+                      else F.col(f"`{f.name}`").try_cast(f.dataType)) for f in schema.fields}
+    failed = F.filter(
+        F.array(*[F.when(F.col(f"`{n}`").isNotNull() & e.isNull(), F.lit(n)) for n, e in typed.items()]),
+        lambda x: x.isNotNull(),
+    )
+    checked = text.select(*[F.col(f"`{n}`").alias(f"__raw_{i}") for i, n in enumerate(names)],
+                          *[e.alias(f"__typed_{i}") for i, e in enumerate(typed.values())], failed.alias("__failed"))
     out_names = [n.replace("-", "_") for n in names] if rename_hyphens else names
-    good = raw.where(F.col(CORRUPT).isNull()).select(*[F.col(f"`{n}`").alias(o) for n, o in zip(names, out_names)])
-    bad = raw.where(F.col(CORRUPT).isNotNull()).select(F.col(f"`{names[0]}`").alias("first_field"), F.col(CORRUPT).alias("line"))
+    good = checked.where(F.size("__failed") == 0).select(
+        *[F.col(f"__typed_{i}").alias(o) for i, o in enumerate(out_names)])
+    bad = checked.where(F.size("__failed") > 0).select(
+        F.col("__failed").alias("failed_fields"),
+        F.concat_ws(",", *[F.coalesce(F.col(f"__raw_{i}"), F.lit("")) for i in range(len(names))]).alias("line"))
     return good, bad
 
 
