@@ -1,13 +1,15 @@
 """Grouped statistics: describe, exact and approximate percentiles, threshold summaries.
 
-Exact percentiles use Spark's ``percentile`` aggregate, which keeps one count per distinct
-value of a group and merges partial maps across the shuffle: suited to columns with a bounded
-set of values (ages, hours, list prices).  For continuous columns at scale use
+Grouped exact percentiles use Spark's ``percentile`` aggregate, which keeps one count per
+distinct value of a group and merges partial maps across the shuffle: suited to columns with a
+bounded set of values (ages, hours, list prices).  Ungrouped exact percentiles of a continuous
+column use distributed selection (:func:`exact_quantiles`); for grouped continuous columns use
 :func:`approx_quartiles` (a mergeable quantile sketch with a stated rank error).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -73,29 +75,121 @@ def approx_quartiles(df: DataFrame, keys: Sequence[str], col: str, quantiles: Se
     return agg.select(*keys, "n", *outs)
 
 
-def threshold_summary(df: DataFrame, col: str, threshold: float) -> DataFrame:
-    """One row: mean minus ``threshold``, median, 4th percentile, share above, population std."""
-    v = F.col(col)
-    base = df.where(v.isNotNull())
-    q = F.percentile(v, F.array(F.lit(0.5), F.lit(0.04)))
-    return base.agg(
-        (F.avg(v) - F.lit(float(threshold))).alias("mean_excess"),
-        q.alias("__q"),
-        conditional_share(v > F.lit(threshold)).alias("share_above"),
-        F.stddev_pop(v).alias("std"),
-    ).select(
-        "mean_excess", F.col("__q")[0].alias("median"), F.col("__q")[1].alias("p04"), "share_above", "std",
-    )
+def _interval_case(intervals: list[tuple[float, float]], value: Column, make) -> Column:
+    out = None
+    for i, (lo, hi) in enumerate(intervals):
+        cond = (value >= F.lit(lo)) & (value <= F.lit(hi))
+        out = F.when(cond, make(i, lo, hi)) if out is None else out.when(cond, make(i, lo, hi))
+    return out
 
 
-def first_percentile_above(df: DataFrame, col: str, threshold: float) -> DataFrame:
-    """The lowest whole percentile p (0..100) whose interpolated value exceeds ``threshold``.
+def exact_order_statistics(df: DataFrame, col: str, ranks: Sequence[int], n: int, lo: float, hi: float,
+                           buckets: int = 1000, max_collect: int = 20_000) -> dict[int, float]:
+    """Values at 0-based ``ranks`` of the sorted non-null ``col`` (``n`` values in [lo, hi]).
 
-    All 101 percentiles come from one aggregate; the search runs on that single row.
+    Distributed selection: each round counts the candidate intervals' values in
+    ``buckets`` equal-width buckets (one small aggregate), keeps the bucket holding each
+    wanted rank, and repeats until an interval holds one distinct value or at most
+    ``max_collect`` values, which are then fetched in order.  No task ever holds more than
+    its share of the data, and only bucket counts and the final small intervals reach the
+    driver.
+    """
+    v = F.col(col).cast("double")
+    values = df.select(v.alias("__v")).where(F.col("__v").isNotNull())
+    found: dict[int, float] = {}
+    pending = [(lo, hi, 0, n, sorted(set(ranks)))]
+    for _ in range(64):
+        if not pending:
+            return found
+        constant = [p for p in pending if p[0] == p[1]]
+        for p in constant:
+            for r in p[4]:
+                found[r] = p[0]
+        small = [p for p in pending if p[0] != p[1] and p[3] <= max_collect]
+        large = [p for p in pending if p[0] != p[1] and p[3] > max_collect]
+        if small:
+            intervals = [(p[0], p[1]) for p in small]
+            tagged = values.select("__v", _interval_case(intervals, F.col("__v"), lambda i, a, b: F.lit(i)).alias("__i"))
+            rows = tagged.where(F.col("__i").isNotNull()).orderBy("__i", "__v").collect()
+            per = {}
+            for r in rows:
+                per.setdefault(r["__i"], []).append(r["__v"])
+            for i, p in enumerate(small):
+                for rank in p[4]:
+                    found[rank] = per[i][rank - p[2]]
+        pending = []
+        if large:
+            intervals = [(p[0], p[1]) for p in large]
+            tag = _interval_case(intervals, F.col("__v"), lambda i, a, b: F.lit(i))
+            bucket = _interval_case(intervals, F.col("__v"),
+                                    lambda i, a, b: F.width_bucket(F.col("__v"), F.lit(a), F.lit(b), F.lit(buckets)))
+            counts = (values.select(tag.alias("__i"), bucket.alias("__b"), "__v").where(F.col("__i").isNotNull())
+                      .groupBy("__i", "__b").agg(F.count(F.lit(1)).alias("c"), F.min("__v").alias("mn"),
+                                                 F.max("__v").alias("mx")).collect())
+            per_interval: dict[int, list] = {}
+            for r in counts:
+                per_interval.setdefault(r["__i"], []).append((r["__b"], r["c"], r["mn"], r["mx"]))
+            for i, p in enumerate(large):
+                below = p[2]
+                for _, c, mn, mx in sorted(per_interval.get(i, [])):
+                    inside = [r for r in p[4] if below <= r < below + c]
+                    if inside:
+                        pending.append((mn, mx, below, c, inside))
+                    below += c
+    raise RuntimeError("order statistics did not converge")
+
+
+def _range_columns(col: str) -> list[Column]:
+    return [F.count(col).alias("n"), F.min(F.col(col).cast("double")).alias("lo"),
+            F.max(F.col(col).cast("double")).alias("hi")]
+
+
+def exact_quantiles(df: DataFrame, col: str, quantiles: Sequence[float], stats=None,
+                    **kwargs) -> list[float | None]:
+    """Exact quantiles with linear interpolation at position q * (n - 1) of the sorted values.
+
+    ``stats`` may carry an already computed row with the column's ``n``, ``lo`` and ``hi``.
+    """
+    stats = stats or df.agg(*_range_columns(col)).first()
+    n = stats["n"]
+    if not n:
+        return [None for _ in quantiles]
+    positions = [q * (n - 1) for q in quantiles]
+    wanted = set()
+    for h in positions:
+        wanted.update({math.floor(h), math.ceil(h)})
+    ranked = exact_order_statistics(df, col, sorted(wanted), n, stats["lo"], stats["hi"], **kwargs)
+    out = []
+    for h in positions:
+        lower, upper = math.floor(h), math.ceil(h)
+        if lower == upper:
+            out.append(ranked[lower])
+        else:
+            out.append((upper - h) * ranked[lower] + (h - lower) * ranked[upper])
+    return out
+
+
+def threshold_summary(df: DataFrame, col: str, threshold: float, **kwargs) -> DataFrame:
+    """One row: mean minus ``threshold``, median, 4th percentile, share above, population std.
+
+    Moments come from one aggregate; the two percentiles from distributed selection.
     """
     v = F.col(col)
-    levels = F.array(*[F.lit(p / 100.0) for p in range(101)])
-    values = df.where(v.isNotNull()).agg(F.percentile(v, levels).alias("__q"))
-    hits = values.select(F.posexplode("__q").alias("percentile", "value")).where(F.col("value") > F.lit(threshold))
-    best = hits.agg(F.min_by(F.struct("percentile", "value"), F.col("percentile")).alias("__b"))
-    return best.select(F.col("__b.percentile").cast("int").alias("percentile"), F.col("__b.value").alias("value"))
+    base = df.where(v.isNotNull())
+    moments = base.agg(
+        (F.avg(v) - F.lit(float(threshold))).alias("mean_excess"),
+        conditional_share(v > F.lit(threshold)).alias("share_above"),
+        F.stddev_pop(v).alias("std"),
+        *_range_columns(col),
+    ).first()
+    median, p04 = exact_quantiles(base, col, [0.5, 0.04], stats=moments, **kwargs)
+    return df.sparkSession.createDataFrame(
+        [(moments["mean_excess"], median, p04, moments["share_above"], moments["std"])],
+        "mean_excess double, median double, p04 double, share_above double, std double")
+
+
+def first_percentile_above(df: DataFrame, col: str, threshold: float, **kwargs) -> DataFrame:
+    """The lowest whole percentile p (0..100) whose interpolated value exceeds ``threshold``."""
+    levels = exact_quantiles(df.where(F.col(col).isNotNull()), col, [p / 100.0 for p in range(101)], **kwargs)
+    hit = next(((p, val) for p, val in enumerate(levels) if val is not None and val > threshold), (None, None))
+    return df.sparkSession.createDataFrame([hit], "percentile int, value double")

@@ -158,3 +158,15 @@ def test_describe_and_threshold_statistics(spark):
     levels = [np.percentile(vals, q) for q in range(101)]
     want = next(q for q in range(101) if levels[q] > 60)
     assert p.percentile == want and abs(p.value - levels[want]) < 1e-9
+
+
+def test_exact_quantiles_by_selection_match_numpy(spark):
+    import numpy as np
+    from quarry.operators.stats import exact_quantiles
+    rng = np.random.default_rng(3)
+    vals = np.concatenate([rng.normal(50, 20, 3000), np.full(500, 42.0), rng.exponential(5, 500)])
+    df = spark.createDataFrame([(float(x),) for x in vals] + [(None,)], "v double")
+    qs = [0.0, 0.04, 0.25, 0.5, 0.9, 0.999, 1.0]
+    # Tiny limits force several refinement rounds, including a constant-value interval.
+    got = exact_quantiles(df, "v", qs, buckets=4, max_collect=50)
+    assert np.allclose(got, np.percentile(vals, [q * 100 for q in qs]), rtol=0, atol=1e-9)
