@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import bin_right_closed
-from quarry.operators.relational import conditional_share, filter_groups, value_counts
+from quarry.operators.relational import conditional_share, value_counts
 from quarry.operators.stats import approx_quartiles, grouped_describe
 from quarry.tables import read_table
 
@@ -122,9 +122,11 @@ def occupation_counts(df: DataFrame) -> DataFrame:
 
 def filtered_occupations(df: DataFrame) -> DataFrame:
     """Occupations with mean age <= 40 where everyone works more than 5 hours (null fails)."""
+    # Group size and both pass conditions come from one aggregate, so no join back is needed.
     known = df.where(F.col("occupation").isNotNull())
     passing = (F.avg("age") <= 40) & F.bool_and(F.coalesce(F.col("hours_per_week") > 5, F.lit(False)))
-    return value_counts(filter_groups(known, ["occupation"], passing), "occupation")
+    return known.groupBy("occupation").agg(F.count(F.lit(1)).alias("n"), passing.alias("__pass")).where(
+        F.col("__pass")).select("occupation", "n")
 
 
 def age_percentiles_approx(df: DataFrame) -> DataFrame:

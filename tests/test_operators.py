@@ -170,3 +170,17 @@ def test_exact_quantiles_by_selection_match_numpy(spark):
     # Tiny limits force several refinement rounds, including a constant-value interval.
     got = exact_quantiles(df, "v", qs, buckets=4, max_collect=50)
     assert np.allclose(got, np.percentile(vals, [q * 100 for q in qs]), rtol=0, atol=1e-9)
+
+
+def test_series_numbering_spreads_a_hot_key_and_stays_exact(spark):
+    rng = random.Random(11)
+    rows = [(0, rng.random(), i) for i in range(3000)] + [(k, rng.random(), 10_000 + k) for k in range(1, 60)]
+    df = spark.createDataFrame(rows, "k long, t double, id long")
+    got = S.series_from_rows(df, "k", ["t", "id"], "id", num_partitions=6).collect()
+    by_key = {}
+    for r in got:
+        by_key.setdefault(r.series_id, []).append((r.pos, r.value))
+    for k, items in by_key.items():
+        want = [i for _, _, i in sorted((t, i, i) for kk, t, i in rows if kk == k)]
+        assert [v for _, v in sorted(items)] == want
+        assert sorted(p for p, _ in items) == list(range(len(want)))
