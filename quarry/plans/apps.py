@@ -155,3 +155,35 @@ REPORT_SQL = {
     "app_genre_price_describe": APP_GENRE_PRICE_DESCRIBE_SQL,
     "app_listing_typed": APP_LISTING_TYPED_SQL,
 }
+
+
+def relisted_apps(raw: DataFrame) -> DataFrame:
+    """Apps listed in more than one landing file: first and latest file, and the rating and
+    rating count of the first and of the latest line (by landing_file, then line_no)."""
+    cleaned = clean_fields(raw).where(F.col("app_id").isNotNull())
+    order = F.struct("landing_file", "line_no")
+    return cleaned.groupBy("app_id").agg(
+        F.count_distinct("landing_file").alias("files"),
+        F.min("landing_file").alias("first_file"),
+        F.max("landing_file").alias("last_file"),
+        F.min_by(F.col("avg_rating").try_cast("double"), order).alias("first_rating"),
+        F.max_by(F.col("avg_rating").try_cast("double"), order).alias("last_rating"),
+        F.min_by(F.col("rating_count").try_cast("bigint"), order).alias("first_rating_count"),
+        F.max_by(F.col("rating_count").try_cast("bigint"), order).alias("last_rating_count"),
+    ).where(F.col("files") > 1)
+
+
+def app_relisted_apps(spark: SparkSession, root: str) -> DataFrame:
+    return relisted_apps(_raw(spark, root))
+
+
+APP_RELISTED_APPS_SQL = _CLEAN_SQL + """
+SELECT app_id, count(DISTINCT landing_file) AS files, min(landing_file) AS first_file,
+       max(landing_file) AS last_file,
+       arg_min_null(TRY_CAST(avg_rating AS DOUBLE), (landing_file, line_no)) AS first_rating,
+       arg_max_null(TRY_CAST(avg_rating AS DOUBLE), (landing_file, line_no)) AS last_rating,
+       arg_min_null(TRY_CAST(rating_count AS BIGINT), (landing_file, line_no)) AS first_rating_count,
+       arg_max_null(TRY_CAST(rating_count AS BIGINT), (landing_file, line_no)) AS last_rating_count
+FROM cleaned WHERE app_id IS NOT NULL GROUP BY app_id HAVING count(DISTINCT landing_file) > 1
+"""
+REPORT_SQL["app_relisted_apps"] = APP_RELISTED_APPS_SQL

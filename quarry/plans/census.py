@@ -295,3 +295,24 @@ REPORT_SQL = {
     "census_occupation_counts": CENSUS_OCCUPATION_COUNTS_SQL,
     "census_filtered_occupations": CENSUS_FILTERED_OCCUPATIONS_SQL,
 }
+
+
+def education_high_share(df: DataFrame) -> DataFrame:
+    """People and high-earner share per education level, with its education_num."""
+    return df.where(F.col("education").isNotNull()).groupBy("education").agg(
+        F.min("education_num").alias("education_num"),
+        F.count(F.lit(1)).alias("n"),
+        conditional_share(_is_high()).alias("high_share"),
+    )
+
+
+def census_education_high_share(spark, root):
+    return education_high_share(_person(spark, root))
+
+
+CENSUS_EDUCATION_HIGH_SHARE_SQL = """
+SELECT education, min(education_num) AS education_num, count(*) AS n,
+       CAST(count(*) FILTER (WHERE salary = '>50K') AS DOUBLE) / count(*) AS high_share
+FROM census_person WHERE education IS NOT NULL GROUP BY education
+"""
+REPORT_SQL["census_education_high_share"] = CENSUS_EDUCATION_HIGH_SHARE_SQL

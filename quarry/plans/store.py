@@ -10,7 +10,7 @@ every other join is left to Spark's size-checked broadcast threshold and AQE.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import classify_first_match, utc_month_start, whole_hours_between
@@ -559,3 +559,80 @@ def stream_city_hours(spark: SparkSession, rentals: DataFrame, renter: DataFrame
     ], checkpoint, store)
     return result.select("city", F.col("rentals").cast("bigint"), F.col("unreturned").cast("bigint"),
                          F.col("total_hours").cast("bigint"))
+
+
+# --------------------------------------------------------------------------- data-quality reports
+
+def prefix_max_before(df: DataFrame, order: str, value: str, block_size: int = 1 << 16,
+                      name: str = "prior_max") -> DataFrame:
+    """Add the maximum of ``value`` over all rows with a smaller ``order`` (null for the first).
+
+    A single running maximum over a whole table would need one task to see every row.
+    Instead rows are cut into blocks of ``block_size`` consecutive ``order`` values: each
+    block's maximum is prefix-maxed over the (few) blocks, and the running maximum inside a
+    block only spans that block.
+    """
+    blocked = df.withColumn("__blk", F.floor(F.col(order) / F.lit(block_size)))
+    per_block = blocked.groupBy("__blk").agg(F.max(value).alias("__bmax"))
+    earlier_blocks = Window.orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_block.select("__blk", F.max("__bmax").over(earlier_blocks).alias("__carry"))
+    inside = Window.partitionBy("__blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = blocked.withColumn("__local", F.max(value).over(inside))
+    # carried holds one row per block, a size bounded by the table's key range / block_size.
+    return local.join(carried, "__blk", "left").withColumn(
+        name, F.greatest(F.col("__local"), F.col("__carry"))).drop("__blk", "__local", "__carry")
+
+
+def data_quality_by_month(rental: DataFrame) -> DataFrame:
+    """Per UTC month of rental_date: rentals, never returned, returned before rented,
+    returned within an hour, and entered late (an earlier rental_id has a later rental_date)."""
+    base = rental.select("rental_id", "rental_date", "return_date")
+    flagged = prefix_max_before(base, "rental_id", "rental_date")
+    delta = F.unix_micros("return_date") - F.unix_micros("rental_date")
+    return flagged.groupBy(utc_month_start("rental_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("rentals"),
+        F.count_if(F.col("return_date").isNull()).alias("unreturned"),
+        F.count_if(delta < 0).alias("returned_before_rented"),
+        F.count_if((delta >= 0) & (delta < F.lit(3_600_000_000))).alias("under_one_hour"),
+        F.count_if(F.col("prior_max") > F.col("rental_date")).alias("entered_late"),
+    )
+
+
+RENTAL_DATA_QUALITY_SQL = """
+SELECT CAST(date_trunc('month', timezone('UTC', rental_date)) AS DATE) AS month, count(*) AS rentals,
+       count(*) FILTER (WHERE return_date IS NULL) AS unreturned,
+       count(*) FILTER (WHERE return_date < rental_date) AS returned_before_rented,
+       count(*) FILTER (WHERE return_date >= rental_date
+                        AND epoch_us(return_date) - epoch_us(rental_date) < 3600000000) AS under_one_hour,
+       count(*) FILTER (WHERE prior_max > rental_date) AS entered_late
+FROM (SELECT *, max(rental_date) OVER (ORDER BY rental_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+             AS prior_max FROM rental)
+GROUP BY 1
+"""
+
+
+def duplicate_titles(film: DataFrame) -> DataFrame:
+    """Titles (ignoring surrounding spaces) held by more than one film, with how many films
+    and how many differently stored spellings share them."""
+    return (film.groupBy(F.trim("title").alias("title")).agg(
+        F.count(F.lit(1)).alias("films"), F.count_distinct("title").alias("spellings"),
+        F.min("film_id").alias("first_film_id"))
+        .where(F.col("films") > 1))
+
+
+FILM_DUPLICATE_TITLES_SQL = """
+SELECT trim(title) AS title, count(*) AS films, count(DISTINCT title) AS spellings, min(film_id) AS first_film_id
+FROM film GROUP BY trim(title) HAVING count(*) > 1
+"""
+
+
+def rental_data_quality(spark: SparkSession, root: str) -> DataFrame:
+    return data_quality_by_month(*_t(spark, root, "rental"))
+
+
+def film_duplicate_titles(spark: SparkSession, root: str) -> DataFrame:
+    return duplicate_titles(*_t(spark, root, "film"))
+
+
+REPORT_SQL["rental_data_quality"] = RENTAL_DATA_QUALITY_SQL
+REPORT_SQL["film_duplicate_titles"] = FILM_DUPLICATE_TITLES_SQL
