@@ -10,40 +10,36 @@ block is ranked on its own, which bounds the rows any single task must sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import checkpoint_root
-
 SERIES, POS, VALUE = "series_id", "pos", "value"
 DEFAULT_BLOCK = 1 << 16
 
 
 def series_from_rows(df: DataFrame, key: str, order_cols: list[str], value: str,
-                     num_partitions: int | None = None) -> DataFrame:
+                     block: Column | None = None) -> DataFrame:
     """Number each key's rows 0, 1, ... by ``order_cols`` into ``(series_id, pos, value)``.
 
-    Rows are range-partitioned on ``(key, *order_cols)``, so one very long series is spread
-    over several partitions in order; each partition numbers its rows locally and adds the
-    count of the same series' rows in earlier partitions.  ``order_cols`` should make the
+    ``block`` is a coarse, deterministic bucket of the order that never decreases along it
+    (for example the day of a timestamp ordered first).  With it, rows are numbered inside
+    each ``(key, block)`` and shifted by the count of the key's rows in earlier blocks, so a
+    very long series is spread over one task per block instead of one task per key.
+    Without it, each key is numbered by a single window.  ``order_cols`` should make the
     order unique.
-
-    Range boundaries come from sampling, which is not repeatable between two evaluations,
-    so the partitioned rows are checkpointed (to the session's checkpoint folder) once and
-    both the local numbering and the per-partition counts read that same copy.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = [F.col(c).asc_nulls_last() for c in order_cols]
-    ranged = (df.repartitionByRange(n, F.col(key), *ordered).withColumn("__part", F.spark_partition_id())
-              .checkpoint(eager=True))
-    local = ranged.withColumn(
-        "__loc", F.row_number().over(Window.partitionBy("__part", key).orderBy(*ordered)) - 1)
-    counts = ranged.groupBy(key, "__part").agg(F.count(F.lit(1)).alias("__cnt"))
-    before = Window.partitionBy(key).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(key, "__part", F.coalesce(F.sum("__cnt").over(before), F.lit(0)).alias("__off"))
-    return local.join(offsets, [key, "__part"]).select(
+    if block is None:
+        w = Window.partitionBy(key).orderBy(*ordered)
+        return df.select(F.col(key).alias(SERIES), (F.row_number().over(w) - 1).cast("bigint").alias(POS),
+                         F.col(value).alias(VALUE))
+    blocked = df.withColumn("__blk", block)
+    local = blocked.withColumn("__loc", F.row_number().over(Window.partitionBy(key, "__blk").orderBy(*ordered)) - 1)
+    counts = blocked.groupBy(key, "__blk").agg(F.count(F.lit(1)).alias("__cnt"))
+    before = Window.partitionBy(key).orderBy(F.col("__blk").asc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = counts.select(key, "__blk", F.coalesce(F.sum("__cnt").over(before), F.lit(0)).alias("__off"))
+    return local.join(offsets, [key, "__blk"]).select(
         F.col(key).alias(SERIES), (F.col("__off") + F.col("__loc")).cast("bigint").alias(POS),
         F.col(value).alias(VALUE))
 

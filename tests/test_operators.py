@@ -176,7 +176,7 @@ def test_series_numbering_spreads_a_hot_key_and_stays_exact(spark):
     rng = random.Random(11)
     rows = [(0, rng.random(), i) for i in range(3000)] + [(k, rng.random(), 10_000 + k) for k in range(1, 60)]
     df = spark.createDataFrame(rows, "k long, t double, id long")
-    got = S.series_from_rows(df, "k", ["t", "id"], "id", num_partitions=6).collect()
+    got = S.series_from_rows(df, "k", ["t", "id"], "id", block=F.floor(F.col("t") * 7)).collect()
     by_key = {}
     for r in got:
         by_key.setdefault(r.series_id, []).append((r.pos, r.value))
