@@ -111,3 +111,14 @@ def value_counts(df: DataFrame, col: str, domain: DataFrame | None = None, name:
     if domain is None:
         return counts
     return domain.join(counts, col, "left").select(col, F.coalesce(F.col(name), F.lit(0)).alias(name))
+
+
+def most_frequent(df: DataFrame, col: str, tiebreak: Column | None = None) -> DataFrame:
+    """The most frequent non-null value of ``col`` and its count (one row).
+
+    Ties go to the smallest value unless ``tiebreak`` (an ordering over ``col`` and ``n``)
+    says otherwise; the top-1 is taken per task before the final merge.
+    """
+    counts = value_counts(df, col)
+    order = [F.desc("n"), tiebreak if tiebreak is not None else F.col(col).asc()]
+    return counts.orderBy(*order).limit(1)

@@ -46,6 +46,15 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, header:
     return good, bad
 
 
+def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",", header: bool = True) -> DataFrame:
+    """Read CSV letting Spark infer column types (one extra pass over the data).
+
+    For exploration only: a declared schema (:func:`read_csv_typed`) is cheaper and its
+    types cannot drift when the data changes.
+    """
+    return spark.read.option("sep", sep).option("header", header).option("inferSchema", True).csv(path)
+
+
 def read_csv_text(spark: SparkSession, path: str, columns: Iterable[str], header: bool = True,
                   tokens: Iterable[str] | None = MISSING_TOKENS, multi_line: bool = True) -> DataFrame:
     """Read CSV as text columns, keeping quoted fields whole (commas, doubled quotes, line

@@ -138,3 +138,11 @@ def test_dorm_job_exports_reports(spark, tmp_path):
     assert os.path.isdir(tmp_path / "out" / "mixed_rooms.xml")
     occupancy = spark.read.json(str(tmp_path / "out" / "occupancy.json"))
     assert sorted((r.room_id, r.name, r.num_students) for r in occupancy.collect()) == [(1, "R1", 2), (2, "R2b", 0)]
+
+
+def test_inferred_csv_reads_types_and_header(spark, tmp_path):
+    from quarry.sources.files import read_csv_inferred
+    _write(str(tmp_path / "c" / "a.csv"), "id;score;name\n1;2.5;x\n2;3.0;y\n")
+    df = read_csv_inferred(spark, str(tmp_path / "c"), sep=";")
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["int", "double", "string"]
+    assert df.count() == 2

@@ -184,3 +184,9 @@ def test_series_numbering_spreads_a_hot_key_and_stays_exact(spark):
         want = [i for _, _, i in sorted((t, i, i) for kk, t, i in rows if kk == k)]
         assert [v for _, v in sorted(items)] == want
         assert sorted(p for p, _ in items) == list(range(len(want)))
+
+
+def test_most_frequent_breaks_ties_by_value(spark):
+    from quarry.operators.relational import most_frequent
+    df = spark.createDataFrame([("b",), ("a",), ("b",), ("a",), ("c",), (None,), (None,), (None,)], "v string")
+    assert tuple(most_frequent(df, "v").first()) == ("a", 2)
