@@ -49,17 +49,26 @@ def load_landed(spark: SparkSession, landing: str, raw: str, checkpoint: str, fi
     _run(rows.writeStream.format("parquet").option("checkpointLocation", checkpoint), raw)
 
 
-def start_promote(spark: SparkSession, source: str, target: str, checkpoint: str,
-                  files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start appending the rows added to ``source`` since the last run to ``target``.
+def appended_rows(spark: SparkSession, table: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of the rows appended to a Parquet table since the consuming query's checkpoint.
 
-    The column list is looked up from ``source`` itself.  Returns the running query.
+    The column list is looked up from the table itself.  When the table is a streaming
+    sink, only files its commit log lists are read, so a half-written batch never leaks.
     """
-    schema = spark.read.parquet(source).schema
+    schema = spark.read.parquet(table).schema
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    rows = reader.parquet(source).select(*schema.fieldNames())
+    return reader.parquet(table).select(*schema.fieldNames())
+
+
+def start_promote(spark: SparkSession, source: str, target: str, checkpoint: str,
+                  files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start appending the rows added to ``source`` since the last run to ``target``.
+
+    Returns the running query.
+    """
+    rows = appended_rows(spark, source, files_per_trigger)
     return (rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start(target))
 

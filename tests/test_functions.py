@@ -84,3 +84,26 @@ def test_first_matching_rule_wins(spark):
 def test_truncated_mod_keeps_dividend_sign(spark):
     df = spark.createDataFrame([(17.9,), (-17.2,), (-0.5,), (9.0,)], "v double")
     assert [r[0] for r in df.select(truncated_mod("v", 10)).collect()] == [7, -8, -1, 9]
+
+
+def test_whole_years_match_calendar_arithmetic(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    moments = st.datetimes(min_value=dt.datetime(1900, 1, 1), max_value=dt.datetime(2100, 12, 31))
+
+    def complete_years(a, b):
+        years = b.year - a.year
+        if (b.month, b.day, b.time()) < (a.month, a.day, a.time()):
+            years -= 1
+        return years
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(st.tuples(moments, moments), min_size=50, max_size=200))
+    def check(pairs):
+        rows = [(a.replace(tzinfo=UTC), b.replace(tzinfo=UTC)) for a, b in pairs]
+        df = spark.createDataFrame(rows, "a timestamp, b timestamp")
+        got = [r[0] for r in df.select(whole_years_between("a", "b")).collect()]
+        assert got == [complete_years(a, b) for a, b in pairs]
+
+    check()
