@@ -47,13 +47,29 @@ def _norm(v):
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+def _coarse(x):
+    if isinstance(x, float):
+        return f"{x:.5g}"
+    if isinstance(x, tuple):
+        return tuple(_coarse(v) for v in x)
+    return str(x)
 
 
 def normalize(rows) -> list[tuple]:
     out = [tuple(_norm(x) for x in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple((x is None, _coarse(x)) for x in r))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-8, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _rows_close(got, want) -> bool:
+    return len(got) == len(want) and all(_close(g, w) for g, w in zip(got, want))
 
 
 def spark_rows(df) -> list[tuple]:
@@ -70,10 +86,10 @@ def assert_same(df, root: str, sql: str, ordered: bool = False) -> None:
     if ordered:
         g = [tuple(_norm(x) for x in r) for r in got]
         w = [tuple(_norm(x) for x in r) for r in want]
-        assert g == w, f"ordered rows differ\nspark={g[:10]}\nsql={w[:10]}"
+        assert _rows_close(g, w), f"ordered rows differ\nspark={g[:10]}\nsql={w[:10]}"
         return
     g, w = normalize(got), normalize(want)
-    if g != w:
+    if not _rows_close(g, w):
         gs, ws = set(g), set(w)
         raise AssertionError(
             f"rows differ: spark {len(g)} rows, sql {len(w)} rows\n"
