@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import conditional_share
@@ -108,15 +108,16 @@ def exact_order_statistics(df: DataFrame, col: str, ranks: Sequence[int], n: int
         small = [p for p in pending if p[0] != p[1] and p[3] <= max_collect]
         large = [p for p in pending if p[0] != p[1] and p[3] > max_collect]
         if small:
+            # Number the values inside each small interval and fetch only the wanted ranks.
             intervals = [(p[0], p[1]) for p in small]
             tagged = values.select("__v", _interval_case(intervals, F.col("__v"), lambda i, a, b: F.lit(i)).alias("__i"))
-            rows = tagged.where(F.col("__i").isNotNull()).orderBy("__i", "__v").collect()
-            per = {}
-            for r in rows:
-                per.setdefault(r["__i"], []).append(r["__v"])
-            for i, p in enumerate(small):
-                for rank in p[4]:
-                    found[rank] = per[i][rank - p[2]]
+            local = tagged.where(F.col("__i").isNotNull()).withColumn(
+                "__r", F.row_number().over(Window.partitionBy("__i").orderBy("__v")) - 1)
+            wanted = [(i, rank - p[2], rank) for i, p in enumerate(small) for rank in p[4]]
+            # One row per wanted rank, so the broadcast side is bounded by the rank count.
+            targets = df.sparkSession.createDataFrame(wanted, "__i int, __r int, __rank long")
+            for r in local.join(F.broadcast(targets), ["__i", "__r"]).select("__rank", "__v").collect():
+                found[r["__rank"]] = r["__v"]
         pending = []
         if large:
             intervals = [(p[0], p[1]) for p in large]
