@@ -218,3 +218,31 @@ REPORT_SQL = {
     "dorm_widest_age_gap": DORM_WIDEST_AGE_GAP_SQL,
     "dorm_mixed_rooms": DORM_MIXED_ROOMS_SQL,
 }
+
+
+def student_moves(loads: DataFrame) -> DataFrame:
+    """Students whose current room differs from the room of their first record, with the
+    batches of both records.  First and current records come from one aggregate per id."""
+    valid, _ = split_null_keys(loads, ["id"])
+    order = F.struct("batch_no", "pos")
+    per_id = valid.groupBy("id").agg(
+        F.min_by("room_id", order).alias("first_room_id"), F.max_by("room_id", order).alias("current_room_id"),
+        F.min(order).alias("__first"), F.max(order).alias("__last"))
+    return per_id.where(~F.col("first_room_id").eqNullSafe(F.col("current_room_id"))).select(
+        "id", "first_room_id", "current_room_id", F.col("__first.batch_no").alias("first_batch"),
+        F.col("__last.batch_no").alias("current_batch"))
+
+
+def dorm_student_moves(spark: SparkSession, root: str) -> DataFrame:
+    return student_moves(read_table(spark, root, "dorm_student_load"))
+
+
+DORM_STUDENT_MOVES_SQL = """
+SELECT id, first_room_id, current_room_id, first_batch, current_batch FROM (
+  SELECT id,
+         arg_min_null(room_id, (batch_no, pos)) AS first_room_id, arg_max_null(room_id, (batch_no, pos)) AS current_room_id,
+         arg_min_null(batch_no, (batch_no, pos)) AS first_batch, arg_max_null(batch_no, (batch_no, pos)) AS current_batch
+  FROM dorm_student_load WHERE id IS NOT NULL GROUP BY id
+) WHERE first_room_id IS DISTINCT FROM current_room_id
+"""
+REPORT_SQL["dorm_student_moves"] = DORM_STUDENT_MOVES_SQL

@@ -636,3 +636,37 @@ def film_duplicate_titles(spark: SparkSession, root: str) -> DataFrame:
 
 REPORT_SQL["rental_data_quality"] = RENTAL_DATA_QUALITY_SQL
 REPORT_SQL["film_duplicate_titles"] = FILM_DUPLICATE_TITLES_SQL
+
+
+def store_utilisation(inventory: DataFrame, rental: DataFrame) -> DataFrame:
+    """Per store: copies, distinct films, copies rented at least once, rentals of its copies
+    and rentals still open.  Rentals are reduced to one row per copy before the join."""
+    per_copy = rental.groupBy("inventory_id").agg(
+        F.count(F.lit(1)).alias("rentals"), F.count_if(F.col("return_date").isNull()).alias("open"))
+    copies = inventory.select("inventory_id", "film_id", "store_id").join(per_copy, "inventory_id", "left")
+    return copies.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.count_distinct("film_id").alias("films"),
+        F.count_if(F.col("rentals") > 0).alias("rented_copies"),
+        F.coalesce(F.sum("rentals"), F.lit(0)).cast("bigint").alias("rentals"),
+        F.coalesce(F.sum("open"), F.lit(0)).cast("bigint").alias("open_rentals"),
+    )
+
+
+INVENTORY_STORE_UTILISATION_SQL = """
+WITH per_copy AS (
+  SELECT inventory_id, count(*) AS rentals, count(*) FILTER (WHERE return_date IS NULL) AS open
+  FROM rental GROUP BY inventory_id
+)
+SELECT i.store_id, count(*) AS copies, count(DISTINCT i.film_id) AS films,
+       count(*) FILTER (WHERE p.rentals > 0) AS rented_copies,
+       CAST(coalesce(sum(p.rentals), 0) AS BIGINT) AS rentals, CAST(coalesce(sum(p.open), 0) AS BIGINT) AS open_rentals
+FROM inventory i LEFT JOIN per_copy p USING (inventory_id) GROUP BY i.store_id
+"""
+
+
+def inventory_store_utilisation(spark: SparkSession, root: str) -> DataFrame:
+    return store_utilisation(*_t(spark, root, "inventory", "rental"))
+
+
+REPORT_SQL["inventory_store_utilisation"] = INVENTORY_STORE_UTILISATION_SQL
