@@ -146,3 +146,15 @@ def test_inferred_csv_reads_types_and_header(spark, tmp_path):
     df = read_csv_inferred(spark, str(tmp_path / "c"), sep=";")
     assert [f.dataType.simpleString() for f in df.schema.fields] == ["int", "double", "string"]
     assert df.count() == 2
+
+
+def test_dorm_export_runs_from_the_command_line(spark, tmp_path):
+    from quarry import jobs
+    rooms = spark.createDataFrame([(1, 0, 1, "R1")], dorm.ROOM_LOAD_SCHEMA)
+    students = spark.createDataFrame([(1, 0, 10, "s", None, 1, "F")], dorm.STUDENT_LOAD_SCHEMA)
+    rooms.write.json(str(tmp_path / "rooms"))
+    students.write.json(str(tmp_path / "students"))
+    code = jobs.main(["dorm-export", "--rooms", str(tmp_path / "rooms"), "--students", str(tmp_path / "students"),
+                      "--store", str(tmp_path / "store"), "--out", str(tmp_path / "out"), "--format", "xml"])
+    assert code == 0
+    assert spark.read.json(str(tmp_path / "out" / "occupancy.json")).count() == 1
