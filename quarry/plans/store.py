@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import classify_first_match, utc_month_start, whole_hours_between
 from quarry.operators.relational import conditional_share, top_n_with_ties, top_row_per_group
 from quarry.operators.stats import approx_quartiles
-from quarry.streaming.running import running_totals
+from quarry.streaming.running import running_sums
 from quarry.tables import read_tables
 
 MONEY = "decimal(14,2)"
@@ -542,8 +542,7 @@ def stream_category_counts(spark: SparkSession, rentals: DataFrame, inventory: D
     listed = film_category.select("film_id", "category_id").join(_categories(category), "category_id", "left")
     labelled = (rentals.select("inventory_id").join(inventory.select("inventory_id", "film_id"), "inventory_id")
                 .join(listed, "film_id", "left"))
-    result = running_totals(spark, labelled, ["category"], [F.count(F.lit(1)).alias("rental_count")], checkpoint,
-                            store)
+    result = running_sums(spark, labelled, ["category"], {"rental_count": F.lit(1).cast("bigint")}, checkpoint, store)
     return result.select("category", F.col("rental_count").cast("bigint"))
 
 
@@ -552,11 +551,11 @@ def stream_city_hours(spark: SparkSession, rentals: DataFrame, renter: DataFrame
     """Running rentals, unreturned rentals and whole hours per renter city from a rental stream."""
     rows = rental_hours(rentals.select("customer_id", "rental_date", "return_date")).join(
         renter.select("customer_id", "city"), "customer_id")
-    result = running_totals(spark, rows, ["city"], [
-        F.count(F.lit(1)).alias("rentals"),
-        F.count_if(F.col("return_date").isNull()).alias("unreturned"),
-        F.sum("hours").alias("total_hours"),
-    ], checkpoint, store)
+    result = running_sums(spark, rows, ["city"], {
+        "rentals": F.lit(1).cast("bigint"),
+        "unreturned": F.when(F.col("return_date").isNull(), 1).otherwise(0).cast("bigint"),
+        "total_hours": F.col("hours"),
+    }, checkpoint, store)
     return result.select("city", F.col("rentals").cast("bigint"), F.col("unreturned").cast("bigint"),
                          F.col("total_hours").cast("bigint"))
 

@@ -38,29 +38,43 @@ def _manifest(store: str) -> str:
     return f"{store.rstrip('/')}/_manifest"
 
 
-def _latest_version(spark: SparkSession, store: str) -> tuple[int, str] | None:
+MANIFEST_SCHEMA = "version long, path string, tag long"
+
+
+def _latest_entry(spark: SparkSession, store: str):
     try:
-        rows = spark.read.parquet(_manifest(store)).orderBy(F.desc("version")).limit(1).collect()
+        rows = (spark.read.schema(MANIFEST_SCHEMA).parquet(_manifest(store))
+                .orderBy(F.desc("version")).limit(1).collect())
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
-    return (rows[0]["version"], rows[0]["path"]) if rows else None
+    return rows[0] if rows else None
 
 
 def read_snapshot(spark: SparkSession, store: str) -> DataFrame | None:
     """The latest published snapshot of ``store``, or None before the first publish."""
-    latest = _latest_version(spark, store)
-    return spark.read.parquet(latest[1]) if latest else None
+    latest = _latest_entry(spark, store)
+    return spark.read.parquet(latest["path"]) if latest else None
+
+
+def snapshot_tag(spark: SparkSession, store: str) -> int | None:
+    """The tag (for example the last stream batch applied) of the latest published version."""
+    latest = _latest_entry(spark, store)
+    return latest["tag"] if latest else None
+
 
+def publish_snapshot(df: DataFrame, store: str, tag: int | None = None) -> str:
+    """Write ``df`` as the next version of ``store`` and publish it once the write succeeded.
 
-def publish_snapshot(df: DataFrame, store: str) -> str:
-    """Write ``df`` as the next version of ``store`` and publish it once the write succeeded."""
+    ``tag`` is recorded with the version; streaming jobs store the micro-batch id there so
+    a batch replayed after a failure can tell that it was already applied.
+    """
     spark = df.sparkSession
-    latest = _latest_version(spark, store)
-    version = (latest[0] + 1) if latest else 1
+    latest = _latest_entry(spark, store)
+    version = (latest["version"] + 1) if latest else 1
     path = f"{store.rstrip('/')}/v{version:08d}"
     df.write.mode("overwrite").parquet(path)
-    spark.createDataFrame([(version, path)], "version long, path string").coalesce(1).write.mode(
+    spark.createDataFrame([(version, path, tag)], MANIFEST_SCHEMA).coalesce(1).write.mode(
         "append").parquet(_manifest(store))
     return path

@@ -1,29 +1,43 @@
 """Running totals over a stream, published as a result table after every trigger.
 
-The aggregation state lives in the checkpoint's state store, so a restart resumes the totals
-without losing or double-counting a row.  After each trigger the complete (small, one row
-per group) result table is written as a new published version.
+Each micro-batch is reduced to per-key sums of its measures, added to the totals of the
+latest published result table, and published as the next version tagged with the batch id.
+The published table is the state: a batch replayed after a failure finds its id already
+applied and is skipped, so a restart neither loses nor double-counts a row.  Because each
+batch is an ordinary batch query, adaptive execution sizes its shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quarry.sources.sinks import publish_snapshot, read_snapshot
+from quarry.sources.sinks import publish_snapshot, read_snapshot, snapshot_tag
 
 
-def running_totals(spark: SparkSession, rows: DataFrame, keys: Sequence[str | Column], aggregates: Sequence[Column],
-                   checkpoint: str, store: str) -> DataFrame | None:
-    """Maintain ``rows.groupBy(keys).agg(aggregates)`` from a streaming ``rows``; returns the
-    latest published result table."""
+def running_sums(spark: SparkSession, rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Column],
+                 checkpoint: str, store: str) -> DataFrame | None:
+    """Keep ``sum(measure)`` per key over everything a streaming ``rows`` has delivered.
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_snapshot(batch, store)
+    Counts are sums of 1, conditional counts sums of 0/1; a sum stays null while all its
+    inputs are null.  Returns the latest published totals.
+    """
+    names = list(measures)
 
-    query = (rows.groupBy(*keys).agg(*aggregates).writeStream.outputMode("complete").foreachBatch(publish)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        applied = snapshot_tag(spark, store)
+        if applied is not None and applied >= batch_id:
+            return
+        delta = batch.groupBy(*keys).agg(*[F.sum(measures[n]).alias(n) for n in names])
+        current = read_snapshot(spark, store)
+        merged = delta if current is None else current.select(*keys, *names).unionByName(delta)
+        totals = merged.groupBy(*keys).agg(*[F.sum(n).alias(n) for n in names])
+        publish_snapshot(totals, store, tag=batch_id)
+
+    query = (rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

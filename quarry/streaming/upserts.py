@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from quarry.operators.relational import latest_by_key, split_null_keys
-from quarry.sources.sinks import publish_snapshot, read_snapshot
+from quarry.sources.sinks import publish_snapshot, read_snapshot, snapshot_tag
 
 
 def stream_upserts(spark: SparkSession, source: str, schema: T.StructType, store: str, checkpoint: str,
@@ -25,11 +25,14 @@ def stream_upserts(spark: SparkSession, source: str, schema: T.StructType, store
     keep = schema.fieldNames()
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        applied = snapshot_tag(spark, store)
+        if applied is not None and applied >= batch_id:
+            return
         valid, _ = split_null_keys(batch, keys)
         current = read_snapshot(spark, store)
         candidates = valid.select(*keep) if current is None else current.select(*keep).unionByName(
             valid.select(*keep))
-        publish_snapshot(latest_by_key(candidates, keys, sequence), store)
+        publish_snapshot(latest_by_key(candidates, keys, sequence), store, tag=batch_id)
 
     reader = spark.readStream.schema(schema)
     if files_per_trigger:

@@ -11,7 +11,7 @@ from quarry.plans import dorm
 from quarry.sources.files import normalize_csv, read_csv_text, read_csv_typed, read_number_lines, read_partition
 from quarry.sources.sinks import publish_snapshot, read_snapshot, write_json_records, write_xml
 from quarry.streaming.layers import run_layers
-from quarry.streaming.running import running_totals
+from quarry.streaming.running import running_sums
 from quarry.streaming.upserts import stream_upserts
 
 FIELDS = ["id", "title", "note"]
@@ -112,8 +112,7 @@ def test_running_totals_survive_restart(spark, tmp_path):
 
     def run():
         rows = spark.readStream.schema(schema).parquet(src)
-        return running_totals(spark, rows, ["k"], [F.sum("v").alias("s"), F.count(F.lit(1)).alias("n")], ckpt,
-                              store)
+        return running_sums(spark, rows, ["k"], {"s": F.col("v"), "n": F.lit(1).cast("bigint")}, ckpt, store)
 
     run()
     spark.createDataFrame([("a", 10)], schema).write.mode("append").parquet(src)
@@ -158,3 +157,13 @@ def test_dorm_export_runs_from_the_command_line(spark, tmp_path):
                       "--store", str(tmp_path / "store"), "--out", str(tmp_path / "out"), "--format", "xml"])
     assert code == 0
     assert spark.read.json(str(tmp_path / "out" / "occupancy.json")).count() == 1
+
+
+def test_snapshot_tags_mark_applied_batches(spark, tmp_path):
+    from quarry.sources.sinks import snapshot_tag
+    store = str(tmp_path / "tagged")
+    assert snapshot_tag(spark, store) is None
+    publish_snapshot(spark.createDataFrame([(1,)], "x int"), store, tag=4)
+    assert snapshot_tag(spark, store) == 4
+    publish_snapshot(spark.createDataFrame([(1,)], "x int"), store)
+    assert snapshot_tag(spark, store) is None
