@@ -40,12 +40,13 @@ def describe_columns(col: str, out_type: str | None = None) -> list[Column]:
 def grouped_describe(df: DataFrame, keys: Sequence[str], col: str, out_type: str | None = None) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of ``col`` per group.
 
-    Null keys are dropped and null values ignored inside a group.
+    Null keys are dropped and null values ignored inside a group (a group whose values are
+    all null reports n = 0 and null statistics).
     """
     base = df
     for k in keys:
         base = base.where(F.col(k).isNotNull())
-    agg = base.where(F.col(col).isNotNull()).groupBy(*keys).agg(*describe_columns(col, out_type))
+    agg = base.groupBy(*keys).agg(*describe_columns(col, out_type))
     return agg.select(
         *keys, "n", "mean", "std", "min",
         F.col("__q")[0].alias("p25"), F.col("__q")[1].alias("p50"), F.col("__q")[2].alias("p75"),
@@ -65,9 +66,8 @@ def approx_quartiles(df: DataFrame, keys: Sequence[str], col: str, quantiles: Se
     base = df
     for k in keys:
         base = base.where(F.col(k).isNotNull())
-    base = base.where(F.col(col).isNotNull())
     q = F.percentile_approx(F.col(col), list(quantiles), accuracy)
-    agg = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), q.alias("__q"))
+    agg = base.groupBy(*keys).agg(F.count(col).alias("n"), q.alias("__q"))
     outs = []
     for i, name in enumerate(names):
         v = F.col("__q")[i]

@@ -133,8 +133,7 @@ SELECT developer_id, count(*) AS apps, count(TRY_CAST(avg_rating AS DOUBLE)) AS
 FROM latest GROUP BY developer_id
 """
 APP_GENRE_PRICE_DESCRIBE_SQL = _LATEST_SQL + """, p AS (
-  SELECT primary_genre, TRY_CAST(price_usd AS DOUBLE) AS price FROM latest
-  WHERE primary_genre IS NOT NULL AND TRY_CAST(price_usd AS DOUBLE) IS NOT NULL
+  SELECT primary_genre, TRY_CAST(price_usd AS DOUBLE) AS price FROM latest WHERE primary_genre IS NOT NULL
 )
 SELECT primary_genre, count(price) AS n, avg(price) AS mean, stddev_samp(price) AS std, min(price) AS min,
        quantile_cont(price, 0.25) AS p25, quantile_cont(price, 0.5) AS p50, quantile_cont(price, 0.75) AS p75,

@@ -155,7 +155,7 @@ CENSUS_AGE_DESCRIBE_SQL = """
 SELECT race, sex, count(age) AS n, avg(age) AS mean, stddev_samp(age) AS std, min(age) AS min,
        quantile_cont(age, 0.25) AS p25, quantile_cont(age, 0.5) AS p50, quantile_cont(age, 0.75) AS p75,
        max(age) AS max
-FROM census_person WHERE race IS NOT NULL AND sex IS NOT NULL AND age IS NOT NULL GROUP BY race, sex
+FROM census_person WHERE race IS NOT NULL AND sex IS NOT NULL GROUP BY race, sex
 """
 CENSUS_GROUP_MAX_AGE_SQL = """
 SELECT max(age) AS max_age FROM census_person WHERE race = 'Asian-Pac-Islander' AND sex = 'Male'

@@ -10,6 +10,7 @@ def check_quantiles(result_rows, value_rows, key_len, quantiles, tolerance=0.01)
     """``result_rows``: (key..., n, q1, q2, ...); ``value_rows``: (key..., value)."""
     groups = defaultdict(list)
     for row in value_rows:
+        groups[tuple(row[:key_len])]
         if row[-1] is not None:
             groups[tuple(row[:key_len])].append(row[-1])
     assert len(result_rows) == len(groups)
@@ -18,6 +19,9 @@ def check_quantiles(result_rows, value_rows, key_len, quantiles, tolerance=0.01)
         values = sorted(groups[key])
         n = len(values)
         assert row[key_len] == n
+        if n == 0:
+            assert all(v is None for v in row[key_len + 1:])
+            continue
         for q, got in zip(quantiles, row[key_len + 1:]):
             target = max(1, math.ceil(q * n))
             lo = bisect.bisect_left(values, got) + 1
