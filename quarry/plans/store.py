@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import classify_first_match, utc_month_start, whole_hours_between
-from quarry.operators.relational import conditional_share, top_n_with_ties, top_row_per_group
-from quarry.operators.stats import approx_quartiles
+from quarry.operators.relational import top_n_with_ties, top_row_per_group
 from quarry.streaming.running import running_sums
 from quarry.tables import read_tables
 
