@@ -167,3 +167,15 @@ def test_snapshot_tags_mark_applied_batches(spark, tmp_path):
     assert snapshot_tag(spark, store) == 4
     publish_snapshot(spark.createDataFrame([(1,)], "x int"), store)
     assert snapshot_tag(spark, store) is None
+
+
+def test_json_records_bind_by_name_whatever_the_key_order(spark, tmp_path):
+    from quarry.sources.files import read_json_records
+    _write(str(tmp_path / "j" / "a.json"),
+           '{"name": "R1", "id": 1, "pos": 0, "batch_no": 1}\n{"batch_no": 1, "pos": 1, "id": 2, "name": null}\n')
+    got = sorted(map(tuple, read_json_records(spark, str(tmp_path / "j"), dorm.ROOM_LOAD_SCHEMA,
+                                              multi_line=False).collect()))
+    assert got == [(1, 0, 1, "R1"), (1, 1, 2, None)]
+    _write(str(tmp_path / "arr" / "a.json"), '[{"id": 3, "name": "R3", "batch_no": 2, "pos": 0}]')
+    arr = read_json_records(spark, str(tmp_path / "arr"), dorm.ROOM_LOAD_SCHEMA)
+    assert [tuple(r) for r in arr.collect()] == [(2, 0, 3, "R3")]

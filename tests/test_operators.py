@@ -190,3 +190,21 @@ def test_most_frequent_breaks_ties_by_value(spark):
     from quarry.operators.relational import most_frequent
     df = spark.createDataFrame([("b",), ("a",), ("b",), ("a",), ("c",), (None,), (None,), (None,)], "v string")
     assert tuple(most_frequent(df, "v").first()) == ("a", 2)
+
+
+def test_room_reports_keep_same_named_rooms_apart_and_ignore_null_sex(spark):
+    import datetime as dt
+    from quarry.plans import dorm
+    rooms = spark.createDataFrame([(1, "Blue"), (2, "Blue"), (3, "Red"), (4, "Empty")], "id long, name string")
+    day = dt.datetime(2000, 2, 29, tzinfo=dt.timezone.utc)
+    students = spark.createDataFrame(
+        [(10, "a", day, 1, "F"), (11, "b", dt.datetime(1990, 3, 1, tzinfo=dt.timezone.utc), 1, "M"),
+         (12, "c", day, 2, "F"), (13, "d", day, 3, "F"), (14, "e", None, 3, None), (15, "f", day, None, "M")],
+        "id long, name string, birthday timestamp, room_id long, sex string")
+    occ = {r.room_id: r.num_students for r in dorm.occupancy(rooms, students).collect()}
+    assert occ == {1: 2, 2: 1, 3: 2, 4: 0}
+    assert [r.name for r in dorm.mixed_rooms(rooms, students).collect()] == ["Blue"]
+    gaps = [(r.room_id, r.age_difference) for r in dorm.widest_age_gap(rooms, students).collect()]
+    assert gaps == [(4, None), (1, 9), (2, 0), (3, 0)]
+    young = [(r.room_id, r.avg_age) for r in dorm.youngest_rooms(rooms, students).collect()]
+    assert young == [(2, 25.0), (3, 25.0), (1, 30.0), (4, None)]
