@@ -3,9 +3,9 @@
 ``pos`` is the 0-based, gap-free position inside a series.  Neighbour access (the previous
 or next position) is an equi-join on ``(series_id, pos +- 1)``: the shuffle hashes the
 composite key, so one very long series spreads over every task instead of landing in one
-window partition.  Ordinals among flagged positions (run numbers) are computed in blocks of
-positions: counts per block are prefix-summed over the (few) blocks of a series and each
-block is ranked on its own, which bounds the rows any single task must sort.
+window partition.  Ordinals and running counts along a series (run numbers) are computed
+in blocks of positions: counts per block are prefix-summed over the (few) blocks of a series
+and each block is ranked on its own, which bounds the rows any single task must sort.
 """
 
 from __future__ import annotations
@@ -93,25 +93,26 @@ def ordinal_among(flagged: DataFrame, block_size: int = DEFAULT_BLOCK, name: str
 
 
 def run_length_encode(df: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    """Maximal runs of equal consecutive values: (series_id, run_idx, value, start_pos, length)."""
+    """Maximal runs of equal consecutive values: (series_id, run_idx, value, start_pos, length).
+
+    A position starts a run when its value differs from the previous position's.  A row's
+    run number is the count of run starts up to it: a running count inside its block of
+    positions plus the starts of the series' earlier blocks.  Rows are then grouped by run,
+    with partial aggregation, so even one run spanning a whole series is summed map-side.
+    """
     prev = _neighbour(df, -1, "__prev")
-    nxt = _neighbour(df, 1, "__next")
-    starts = (
-        df.join(prev, [SERIES, POS], "left")
-        .where(~F.col(VALUE).eqNullSafe(F.col("__prev")))
-        .select(SERIES, POS, VALUE)
-    )
-    ends = (
-        df.join(nxt, [SERIES, POS], "left")
-        .where(~F.col(VALUE).eqNullSafe(F.col("__next")))
-        .select(SERIES, F.col(POS).alias("__end"), F.col(POS))
-    )
-    s = ordinal_among(starts, block_size, "run_idx")
-    e = ordinal_among(ends, block_size, "run_idx").select(SERIES, "run_idx", "__end")
-    return s.join(e, [SERIES, "run_idx"]).select(
-        SERIES, "run_idx", VALUE, F.col(POS).alias("start_pos"),
-        (F.col("__end") - F.col(POS) + 1).cast("bigint").alias("length"),
-    )
+    flagged = df.join(prev, [SERIES, POS], "left").select(
+        SERIES, POS, VALUE, F.when(F.col(VALUE).eqNullSafe(F.col("__prev")), 0).otherwise(1).alias("__start"),
+        F.floor(F.col(POS) / F.lit(block_size)).alias("__blk"))
+    counts = flagged.groupBy(SERIES, "__blk").agg(F.sum("__start").alias("__cnt"))
+    earlier = Window.partitionBy(SERIES).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(SERIES, "__blk", F.coalesce(F.sum("__cnt").over(earlier), F.lit(0)).alias("__off"))
+    upto = Window.partitionBy(SERIES, "__blk").orderBy(POS).rowsBetween(Window.unboundedPreceding, 0)
+    local = flagged.withColumn("__run", F.sum("__start").over(upto))
+    numbered = local.join(offsets, [SERIES, "__blk"]).withColumn(
+        "run_idx", (F.col("__off") + F.col("__run") - 1).cast("bigint"))
+    return numbered.groupBy(SERIES, "run_idx").agg(
+        F.min(VALUE).alias(VALUE), F.min(POS).alias("start_pos"), F.count(F.lit(1)).alias("length"))
 
 
 def series_value_counts(df: DataFrame) -> DataFrame:

@@ -208,3 +208,9 @@ def test_room_reports_keep_same_named_rooms_apart_and_ignore_null_sex(spark):
     assert gaps == [(4, None), (1, 9), (2, 0), (3, 0)]
     young = [(r.room_id, r.avg_age) for r in dorm.youngest_rooms(rooms, students).collect()]
     assert young == [(2, 25.0), (3, 25.0), (1, 30.0), (4, None)]
+
+
+def test_ordinal_among_flagged_positions_across_blocks(spark):
+    flagged = spark.createDataFrame([(1, p) for p in (0, 3, 4, 9, 10, 17)] + [(2, 5)], "series_id long, pos long")
+    got = {(r.series_id, r.pos): r.ordinal for r in S.ordinal_among(flagged, block_size=4).collect()}
+    assert got == {(1, 0): 0, (1, 3): 1, (1, 4): 2, (1, 9): 3, (1, 10): 4, (1, 17): 5, (2, 5): 0}
