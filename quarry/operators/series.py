@@ -70,11 +70,9 @@ def replace_first_max(df: DataFrame) -> DataFrame:
 
 def max_after_zero(df: DataFrame) -> DataFrame:
     """Per series, the largest value whose previous position holds 0 (null when none)."""
-    zeros = df.where(F.col(VALUE) == 0).select(SERIES, (F.col(POS) + 1).alias(POS))
-    followers = df.join(zeros, [SERIES, POS], "left_semi")
-    best = followers.groupBy(SERIES).agg(F.max(VALUE).alias("max_after_zero"))
-    every = df.select(SERIES).distinct()
-    return every.join(best, SERIES, "left")
+    after_zero = df.where(F.col(VALUE) == 0).select(SERIES, (F.col(POS) + 1).alias(POS), F.lit(True).alias("__z"))
+    marked = df.join(after_zero, [SERIES, POS], "left")
+    return marked.groupBy(SERIES).agg(F.max(F.when(F.col("__z"), F.col(VALUE))).alias("max_after_zero"))
 
 
 def ordinal_among(flagged: DataFrame, block_size: int = DEFAULT_BLOCK, name: str = "ordinal") -> DataFrame:

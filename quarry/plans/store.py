@@ -409,9 +409,8 @@ def top_category_per_renter(rental: DataFrame, inventory: DataFrame, film_catego
                             category: DataFrame) -> DataFrame:
     """Per customer, the category name rented most (ties by name)."""
     per_copy = rental.groupBy("customer_id", "inventory_id").agg(F.count(F.lit(1)).alias("rentals"))
-    per_film = (per_copy.join(inventory.select("inventory_id", "film_id"), "inventory_id")
-                .groupBy("customer_id", "film_id").agg(F.sum("rentals").alias("rentals")))
-    per_cat = (per_film.join(film_category_names(film_category, category), "film_id")
+    per_cat = (per_copy.join(inventory.select("inventory_id", "film_id"), "inventory_id")
+               .join(film_category_names(film_category, category), "film_id")
                .groupBy("customer_id", "category").agg(F.sum("rentals").alias("rentals")))
     best = top_row_per_group(per_cat, ["customer_id"], [F.desc("rentals"), F.asc("category")])
     return best.select("customer_id", "category", F.col("rentals").cast("bigint"))
