@@ -129,7 +129,8 @@ def load_and_export(spark: SparkSession, rooms_path: str, students_path: str, st
         write_json_records(result, f"{out}/{name}.json")
         if fmt == "xml":
             write_xml(result, f"{out}/{name}.xml")
-        counts.append((name, spark.read.json(f"{out}/{name}.json").count()))
+        # JSON Lines: one record per line, so counting lines counts the rows written.
+        counts.append((name, spark.read.text(f"{out}/{name}.json").count()))
     return spark.createDataFrame(counts, "report string, row_count bigint")
 
 
