@@ -43,6 +43,18 @@ def read_table_ranges(spark: SparkSession, url: str, table: str, properties: Map
                            numPartitions=num_partitions, properties=props)
 
 
+def schema_frames(spark: SparkSession, url: str, schema: str, properties: Mapping[str, str],
+                  keys: Mapping[str, str] | None = None, num_partitions: int = 8,
+                  catalog_query: str | None = None) -> dict[str, DataFrame]:
+    """One lazily read DataFrame per base table of ``schema``, keyed by lower-case name."""
+    frames = {}
+    for name in list_tables(spark, url, schema, properties, catalog_query):
+        qualified = f"{schema}.{name}" if schema else name
+        frames[name.lower()] = read_table_ranges(spark, url, qualified, properties, (keys or {}).get(name.lower()),
+                                                 num_partitions)
+    return frames
+
+
 def load_schema(spark: SparkSession, url: str, schema: str, properties: Mapping[str, str], out: str,
                 keys: Mapping[str, str] | None = None, num_partitions: int = 8,
                 catalog_query: str | None = None) -> DataFrame:
@@ -52,10 +64,8 @@ def load_schema(spark: SparkSession, url: str, schema: str, properties: Mapping[
     Column types are kept as the driver reports them (decimals stay decimal).
     """
     rows = []
-    for name in list_tables(spark, url, schema, properties, catalog_query):
-        qualified = f"{schema}.{name}" if schema else name
-        df = read_table_ranges(spark, url, qualified, properties, (keys or {}).get(name.lower()), num_partitions)
-        path = f"{out.rstrip('/')}/{name.lower()}"
+    for name, df in schema_frames(spark, url, schema, properties, keys, num_partitions, catalog_query).items():
+        path = f"{out.rstrip('/')}/{name}"
         df.write.mode("overwrite").parquet(path)
-        rows.append((name.lower(), spark.read.parquet(path).count()))
+        rows.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
