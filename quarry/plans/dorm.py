@@ -18,7 +18,8 @@ from quarry.functions.columns import whole_years_between
 from quarry.operators.relational import latest_by_key, split_null_keys
 from quarry.session import work_dir
 from quarry.sources.files import read_json_records
-from quarry.sources.sinks import publish_snapshot, read_snapshot, write_json_records, write_quarantine, write_xml
+from quarry.sources.sinks import read_snapshot, write_json_records, write_xml
+from quarry.streaming.upserts import merge_records
 from quarry.tables import read_table
 
 SEQUENCE = ["batch_no", "pos"]
@@ -47,19 +48,13 @@ def current_records(loads: DataFrame, columns: list[str]) -> DataFrame:
 
 def merge_into_snapshot(spark: SparkSession, loads: DataFrame, store: str, columns: list[str],
                         quarantine: str | None = None) -> DataFrame:
-    """Upsert ``loads`` into the snapshot at ``store`` and publish the new version.
+    """Upsert ``loads`` into the snapshot at ``store``, publish the new version, return it.
 
-    The snapshot keeps each id's ``(batch_no, pos)`` so a record only replaces a newer one
-    if it is newer itself: replaying any input again, in any order, changes nothing.
-    Records with a null id go to ``quarantine`` when given.
+    The snapshot keeps each id's ``(batch_no, pos)`` so a record only replaces an older one:
+    replaying any input again, in any order, changes nothing.  Records with a null id go to
+    ``quarantine`` when given.
     """
-    valid, rejected = split_null_keys(loads, ["id"])
-    if quarantine:
-        write_quarantine(rejected, quarantine)
-    keep = [*SEQUENCE, *columns]
-    current = read_snapshot(spark, store)
-    candidates = valid.select(*keep) if current is None else current.select(*keep).unionByName(valid.select(*keep))
-    publish_snapshot(latest_by_key(candidates, ["id"], SEQUENCE), store)
+    merge_records(spark, loads, store, ["id"], SEQUENCE, [*SEQUENCE, *columns], quarantine)
     return read_snapshot(spark, store)
 
 

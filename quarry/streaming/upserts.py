@@ -1,8 +1,10 @@
-"""Keyed upserts fed by a stream of load records.
+"""Keyed upserts into published snapshots, in batch or fed by a stream of load records.
 
-Each micro-batch is merged into the published snapshot: per key the record with the
-highest sequence seen so far wins, whatever order records arrive in, so a replayed batch
-(after a failure between the snapshot write and the checkpoint commit) changes nothing.
+Per key the record with the highest sequence seen so far wins, whatever order records
+arrive in: the snapshot keeps each key's sequence, and a merge keeps the latest of the
+snapshot's record and the new ones.  Replaying records therefore changes nothing, and a
+stream batch replayed after a failure (tagged snapshots record the last batch applied) is
+skipped outright.
 """
 
 from __future__ import annotations
@@ -13,7 +15,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from quarry.operators.relational import latest_by_key, split_null_keys
-from quarry.sources.sinks import publish_snapshot, read_snapshot, snapshot_tag
+from quarry.sources.sinks import publish_snapshot, read_snapshot, snapshot_tag, write_quarantine
+
+
+def merge_records(spark: SparkSession, records: DataFrame, store: str, keys: Sequence[str],
+                  sequence: Sequence[str], columns: Sequence[str], quarantine: str | None = None,
+                  tag: int | None = None) -> None:
+    """Upsert ``records`` into the snapshot at ``store`` and publish the next version.
+
+    ``columns`` are the snapshot's columns (keys and sequence included).  Records with a
+    null key are rejected, and appended to ``quarantine`` when given.
+    """
+    valid, rejected = split_null_keys(records, keys)
+    if quarantine:
+        write_quarantine(rejected, quarantine)
+    current = read_snapshot(spark, store)
+    candidates = valid.select(*columns)
+    if current is not None:
+        candidates = current.select(*columns).unionByName(candidates)
+    publish_snapshot(latest_by_key(candidates, keys, sequence), store, tag=tag)
 
 
 def stream_upserts(spark: SparkSession, source: str, schema: T.StructType, store: str, checkpoint: str,
@@ -22,17 +42,13 @@ def stream_upserts(spark: SparkSession, source: str, schema: T.StructType, store
 
     Returns the published snapshot after the run (all columns, sequence included).
     """
-    keep = schema.fieldNames()
+    columns = schema.fieldNames()
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         applied = snapshot_tag(spark, store)
         if applied is not None and applied >= batch_id:
             return
-        valid, _ = split_null_keys(batch, keys)
-        current = read_snapshot(spark, store)
-        candidates = valid.select(*keep) if current is None else current.select(*keep).unionByName(
-            valid.select(*keep))
-        publish_snapshot(latest_by_key(candidates, keys, sequence), store, tag=batch_id)
+        merge_records(spark, batch, store, keys, sequence, columns, tag=batch_id)
 
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
