@@ -1,6 +1,6 @@
 """Command-line entry points for the jobs that read and write files.
 
-    python -m quarry.jobs dorm-export --rooms R --students S --store D --out O [--format xml]
+    python -m quarry.jobs dorm-export -r rooms.json -s students.json --store D --out O [-f xml]
     python -m quarry.jobs app-layers --landing L --root D
     python -m quarry.jobs richlist --people P --countries C --archive A --out O
 
@@ -24,12 +24,14 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quarry.jobs")
     jobs = parser.add_subparsers(dest="job", required=True)
     d = jobs.add_parser("dorm-export", help="upsert room and student loads, export the room reports")
-    d.add_argument("--rooms", required=True)
-    d.add_argument("--students", required=True)
-    d.add_argument("--store", required=True)
-    d.add_argument("--out", required=True)
-    d.add_argument("--format", choices=("json", "xml"), default="json")
-    d.add_argument("--json-arrays", action="store_true", help="inputs hold one JSON array per file")
+    d.add_argument("-r", "--rooms", required=True, help="room file(s): one JSON array of {id, name} per file")
+    d.add_argument("-s", "--students", required=True,
+                   help="student file(s): one JSON array of {birthday, id, name, room, sex} per file")
+    d.add_argument("-f", "--format", choices=("json", "xml"), default="json")
+    d.add_argument("--store", required=True, help="folder of the published room and student snapshots")
+    d.add_argument("--out", required=True, help="folder of the exported reports")
+    d.add_argument("--json-lines", action="store_true",
+                   help="inputs are JSON Lines records that carry batch_no and pos")
     a = jobs.add_parser("app-layers", help="load landed CSV files and promote raw -> stage -> master")
     a.add_argument("--landing", required=True)
     a.add_argument("--root", required=True)
@@ -47,7 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"quarry-{args.job}").getOrCreate()
     if args.job == "dorm-export":
         result = dorm.load_and_export(spark, args.rooms, args.students, args.store, args.out, args.format,
-                                      multi_line=args.json_arrays)
+                                      arrays=not args.json_lines)
     elif args.job == "app-layers":
         result = run_layers(spark, args.landing, args.root, LISTING_FIELDS).groupBy().count()
     else:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from quarry.functions.columns import whole_years_between
 from quarry.operators.relational import latest_by_key, split_null_keys
 from quarry.session import work_dir
-from quarry.sources.files import read_json_records
+from quarry.sources.files import read_json_array_files, read_json_records
 from quarry.sources.sinks import read_snapshot, write_json_records, write_xml
 from quarry.streaming.upserts import merge_records
 from quarry.tables import read_table
@@ -36,6 +36,13 @@ STUDENT_LOAD_SCHEMA = T.StructType([
     T.StructField("sex", T.StringType()),
 ])
 DEFAULT_AS_OF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+# Records of plain room and student files (one JSON array per file, no batch numbers).
+ROOM_RECORD_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
+STUDENT_RECORD_SCHEMA = T.StructType([
+    T.StructField("birthday", T.TimestampType()), T.StructField("id", T.LongType()),
+    T.StructField("name", T.StringType()), T.StructField("room", T.LongType()),
+    T.StructField("room_id", T.LongType()), T.StructField("sex", T.StringType()),
+])
 
 
 # --------------------------------------------------------------------------- upserts
@@ -103,8 +110,25 @@ REPORTS = {
 
 # --------------------------------------------------------------------------- jobs
 
+def read_loads(spark: SparkSession, rooms_path: str, students_path: str,
+               arrays: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Room and student load records.
+
+    JSON Lines records carry their own ``batch_no`` and ``pos``.  With ``arrays`` each file
+    holds one JSON array of plain records (a student's room under ``room`` or ``room_id``);
+    files apply in path order and records in array order.
+    """
+    if not arrays:
+        return (read_json_records(spark, rooms_path, ROOM_LOAD_SCHEMA, False),
+                read_json_records(spark, students_path, STUDENT_LOAD_SCHEMA, False))
+    rooms = read_json_array_files(spark, rooms_path, ROOM_RECORD_SCHEMA)
+    students = read_json_array_files(spark, students_path, STUDENT_RECORD_SCHEMA).select(
+        "batch_no", "pos", "id", "name", "birthday", F.coalesce("room_id", "room").alias("room_id"), "sex")
+    return rooms, students
+
+
 def load_and_export(spark: SparkSession, rooms_path: str, students_path: str, store: str, out: str,
-                    fmt: str = "json", multi_line: bool = False) -> DataFrame:
+                    fmt: str = "json", arrays: bool = False) -> DataFrame:
     """The dormitory job: load both inputs, upsert rooms then students, export the reports.
 
     Returns one row per report with the number of rows written for it.  Every report is
@@ -112,8 +136,7 @@ def load_and_export(spark: SparkSession, rooms_path: str, students_path: str, st
     """
     if fmt not in ("json", "xml"):
         raise ValueError("fmt must be json or xml")
-    room_loads = read_json_records(spark, rooms_path, ROOM_LOAD_SCHEMA, multi_line)
-    student_loads = read_json_records(spark, students_path, STUDENT_LOAD_SCHEMA, multi_line)
+    room_loads, student_loads = read_loads(spark, rooms_path, students_path, arrays)
     rooms = merge_into_snapshot(spark, room_loads, f"{store}/rooms", ROOM_COLUMNS, f"{store}/rejected_rooms")
     students = merge_into_snapshot(spark, student_loads, f"{store}/students", STUDENT_COLUMNS,
                                    f"{store}/rejected_students")

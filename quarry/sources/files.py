@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,6 +86,23 @@ def read_json_records(spark: SparkSession, paths: str | list[str], schema: T.Str
     return spark.read.schema(schema).option("multiLine", multi_line).json(paths)
 
 
+def read_json_array_files(spark: SparkSession, path: str, record_schema: T.StructType) -> DataFrame:
+    """Read files that each hold one JSON array of records, keeping the load order.
+
+    Adds ``batch_no`` (1-based rank of the file by path) and ``pos`` (0-based position in
+    its array), so records can be replayed in file order.  Each file is parsed whole by one
+    task; many files spread over many tasks.
+    """
+    files = spark.read.option("wholetext", True).text(path).select(
+        "value", F.col("_metadata.file_path").alias("__file"))
+    order = files.select("__file").distinct().withColumn(
+        "batch_no", F.dense_rank().over(Window.orderBy("__file")).cast("int"))
+    records = files.select("__file", F.posexplode(F.from_json("value", T.ArrayType(record_schema))).alias("pos", "r"))
+    # One row per input file, so broadcasting the file order is bounded by the file count.
+    return records.join(F.broadcast(order), "__file").select(
+        "batch_no", F.col("pos").cast("bigint").alias("pos"), "r.*")
+
+
 def read_number_lines(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Lines of ``id, n1, n2, ...`` with stray spaces into ``(line_id, pos, value double)``.
 

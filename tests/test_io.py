@@ -154,7 +154,8 @@ def test_dorm_export_runs_from_the_command_line(spark, tmp_path):
     rooms.write.json(str(tmp_path / "rooms"))
     students.write.json(str(tmp_path / "students"))
     code = jobs.main(["dorm-export", "--rooms", str(tmp_path / "rooms"), "--students", str(tmp_path / "students"),
-                      "--store", str(tmp_path / "store"), "--out", str(tmp_path / "out"), "--format", "xml"])
+                      "--store", str(tmp_path / "store"), "--out", str(tmp_path / "out"), "--format", "xml",
+                      "--json-lines"])
     assert code == 0
     assert spark.read.json(str(tmp_path / "out" / "occupancy.json")).count() == 1
 
@@ -179,3 +180,20 @@ def test_json_records_bind_by_name_whatever_the_key_order(spark, tmp_path):
     _write(str(tmp_path / "arr" / "a.json"), '[{"id": 3, "name": "R3", "batch_no": 2, "pos": 0}]')
     arr = read_json_records(spark, str(tmp_path / "arr"), dorm.ROOM_LOAD_SCHEMA)
     assert [tuple(r) for r in arr.collect()] == [(2, 0, 3, "R3")]
+
+
+def test_dorm_export_from_json_array_files(spark, tmp_path):
+    from quarry import jobs
+    # Made-up room and student files, one JSON array each; the second file corrects the first.
+    _write(str(tmp_path / "rooms" / "a.json"), '[{"id": 1, "name": "Blue"}, {"id": 2, "name": "Red"}]')
+    _write(str(tmp_path / "rooms" / "b.json"), '[{"name": "Green", "id": 2}]')
+    _write(str(tmp_path / "students" / "a.json"),
+           '[{"birthday": "2000-02-29T00:00:00", "id": 7, "name": "ann", "room": 1, "sex": "F"},'
+           ' {"birthday": "1999-01-01T00:00:00", "id": 8, "name": "bob", "room": 1, "sex": "M"},'
+           ' {"birthday": "1999-01-01T00:00:00", "id": 8, "name": "bob", "room": 2, "sex": "M"}]')
+    code = jobs.main(["dorm-export", "-r", str(tmp_path / "rooms"), "-s", str(tmp_path / "students"),
+                      "--store", str(tmp_path / "store"), "--out", str(tmp_path / "out"), "-f", "json"])
+    assert code == 0
+    occupancy = spark.read.json(str(tmp_path / "out" / "occupancy.json"))
+    assert sorted((r.room_id, r.name, r.num_students) for r in occupancy.collect()) == [(1, "Blue", 1), (2, "Green", 1)]
+    assert spark.read.json(str(tmp_path / "out" / "mixed_rooms.json")).count() == 0
