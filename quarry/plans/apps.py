@@ -92,10 +92,13 @@ def _raw(spark: SparkSession, root: str) -> DataFrame:
 
 
 def app_latest_listing(spark: SparkSession, root: str) -> DataFrame:
+    """One row per app_id: its latest line (highest landing_file, then line_no). Reads the tables under
+    ``root``."""
     return latest_listing(_raw(spark, root))
 
 
 def app_developer_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Apps, rated apps, mean rating and total rating count per developer_id. Reads the tables under ``root``."""
     return developer_summary(latest_listing(_raw(spark, root)))
 
 
@@ -108,6 +111,8 @@ def app_rating_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def app_listing_typed(spark: SparkSession, root: str) -> DataFrame:
+    """(typed lines, rejected lines with the names of the fields that failed to parse). Reads the tables
+    under ``root``."""
     typed, rejects = typed_listing(_raw(spark, root))
     write_quarantine(rejects, work_dir(spark, "app_listing_rejects"))
     return typed
@@ -173,6 +178,8 @@ def relisted_apps(raw: DataFrame) -> DataFrame:
 
 
 def app_relisted_apps(spark: SparkSession, root: str) -> DataFrame:
+    """Apps listed in more than one landing file: first and latest file, and the rating and rating count of
+    the first and of the latest line (by landing_file, then line_no). Reads the tables under ``root``."""
     return relisted_apps(_raw(spark, root))
 
 

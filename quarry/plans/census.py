@@ -28,31 +28,38 @@ def _is_high() -> F.Column:
 
 
 def sex_counts(df: DataFrame) -> DataFrame:
+    """People per non-null sex, most frequent first."""
     return value_counts(df, "sex").orderBy(F.desc("n"), F.asc("sex"))
 
 
 def mean_male_age(df: DataFrame) -> DataFrame:
+    """Mean age of rows whose sex is exactly Male (null when none)."""
     return df.where(F.col("sex") == "Male").agg(F.avg("age").cast("double").alias("mean_age"))
 
 
 def country_share(df: DataFrame, country: str = "United-States") -> DataFrame:
+    """Share of all rows whose native country equals ``country`` (nulls count in the denominator)."""
     return df.agg(conditional_share(F.col("native_country") == F.lit(country)).alias("share"))
 
 
 def age_by_salary(df: DataFrame) -> DataFrame:
+    """Mean and sample standard deviation of age per salary band."""
     return df.where(F.col("salary").isNotNull()).groupBy("salary").agg(
         F.avg("age").cast("double").alias("mean_age"), F.stddev_samp("age").alias("std_age"))
 
 
 def high_no_degree(df: DataFrame, levels=NON_DEGREE_LEVELS) -> DataFrame:
+    """Number of high earners whose education is one of the listed non-degree levels."""
     return df.agg(F.count_if(_is_high() & F.col("education").isin(list(levels))).alias("n"))
 
 
 def age_describe(df: DataFrame) -> DataFrame:
+    """Count, mean, sample deviation, min, interpolated quartiles and max of age per race and sex."""
     return grouped_describe(df, ["race", "sex"], "age", out_type="int")
 
 
 def group_max_age(df: DataFrame, race: str = "Asian-Pac-Islander", sex: str = "Male") -> DataFrame:
+    """Greatest age among rows of one race and sex (null when none)."""
     return df.where((F.col("race") == race) & (F.col("sex") == sex)).agg(F.max("age").alias("max_age"))
 
 
@@ -90,15 +97,18 @@ def max_hours(df: DataFrame) -> DataFrame:
 
 
 def hours_by_country(df: DataFrame) -> DataFrame:
+    """Mean weekly hours per native country and salary band."""
     return df.where(F.col("native_country").isNotNull() & F.col("salary").isNotNull()).groupBy(
         "native_country", "salary").agg(F.avg("hours_per_week").cast("double").alias("avg_hours"))
 
 
 def age_group() -> F.Column:
+    """The age-group label of a row (right-closed bins, 16 counted as young)."""
     return bin_right_closed("age", AGE_EDGES, AGE_LABELS)
 
 
 def age_groups(df: DataFrame) -> DataFrame:
+    """Every row with its age group: young 16-35, adult 36-70, retiree 71-100, else null."""
     return df.withColumn("age_group", age_group())
 
 
@@ -117,6 +127,7 @@ def top_age_group(df: DataFrame) -> DataFrame:
 
 
 def occupation_counts(df: DataFrame) -> DataFrame:
+    """People per non-null occupation."""
     return value_counts(df, "occupation")
 
 
@@ -130,6 +141,7 @@ def filtered_occupations(df: DataFrame) -> DataFrame:
 
 
 def age_percentiles_approx(df: DataFrame) -> DataFrame:
+    """Exact count and approximate age quartiles per education level."""
     return approx_quartiles(df, ["education"], "age", out_type="int")
 
 
@@ -215,66 +227,85 @@ def _person(spark: SparkSession, root: str) -> DataFrame:
 
 
 def census_sex_counts(spark, root):
+    """People per non-null sex, most frequent first."""
     return sex_counts(_person(spark, root))
 
 
 def census_mean_male_age(spark, root):
+    """Mean age of rows whose sex is exactly Male (null when none)."""
     return mean_male_age(_person(spark, root))
 
 
 def census_country_share(spark, root):
+    """Share of all rows whose native country equals ``country`` (nulls count in the denominator)."""
     return country_share(_person(spark, root))
 
 
 def census_age_by_salary(spark, root):
+    """Mean and sample standard deviation of age per salary band."""
     return age_by_salary(_person(spark, root))
 
 
 def census_high_no_degree(spark, root):
+    """Number of high earners whose education is one of the listed non-degree levels."""
     return high_no_degree(_person(spark, root))
 
 
 def census_age_describe(spark, root):
+    """Count, mean, sample deviation, min, interpolated quartiles and max of age per race and sex."""
     return age_describe(_person(spark, root))
 
 
 def census_group_max_age(spark, root):
+    """Greatest age among rows of one race and sex (null when none)."""
     return group_max_age(_person(spark, root))
 
 
 def census_married_share(spark, root):
+    """High-earner share of married men and of other men, and which is strictly higher. Reads the tables
+    under ``root``."""
     return married_share(_person(spark, root))
 
 
 def census_max_hours(spark, root):
+    """Longest week, how many work it and their high-earner share (one row, all null if no hours). Reads the
+    tables under ``root``."""
     return max_hours(_person(spark, root))
 
 
 def census_hours_by_country(spark, root):
+    """Mean weekly hours per native country and salary band."""
     return hours_by_country(_person(spark, root))
 
 
 def census_age_groups(spark, root):
+    """Every row with its age group: young 16-35, adult 36-70, retiree 71-100, else null."""
     return age_groups(_person(spark, root))
 
 
 def census_high_by_age_group(spark, root):
+    """High earners per age group; all three groups appear, empty ones with 0. Reads the tables under ``root``."""
     return high_by_age_group(_person(spark, root)).drop("ord")
 
 
 def census_top_age_group(spark, root):
+    """The group with most high earners; ties go to the earlier group. Reads the tables under ``root``."""
     return top_age_group(_person(spark, root))
 
 
 def census_occupation_counts(spark, root):
+    """People per non-null occupation."""
     return occupation_counts(_person(spark, root))
 
 
 def census_filtered_occupations(spark, root):
+    """Occupations with mean age <= 40 where everyone works more than 5 hours (null fails). Reads the tables
+    under ``root``."""
     return filtered_occupations(_person(spark, root))
 
 
 def census_age_percentiles_approx(spark, root):
+    """Exact count and approximate age quartiles per education level."""
     return age_percentiles_approx(_person(spark, root))
 
 
@@ -307,6 +338,8 @@ def education_high_share(df: DataFrame) -> DataFrame:
 
 
 def census_education_high_share(spark, root):
+    """People and high-earner share per education level, with its education_num. Reads the tables under
+    ``root``."""
     return education_high_share(_person(spark, root))
 
 

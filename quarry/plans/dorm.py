@@ -155,12 +155,16 @@ def load_and_export(spark: SparkSession, rooms_path: str, students_path: str, st
 # --------------------------------------------------------------------------- runners
 
 def _current(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The winning record per id (highest batch_no, then pos), null ids rejected. Reads the tables under
+    ``root``."""
     rooms = current_records(read_table(spark, root, "dorm_room_load"), ROOM_COLUMNS)
     students = current_records(read_table(spark, root, "dorm_student_load"), STUDENT_COLUMNS)
     return rooms, students
 
 
 def dorm_upsert_rooms(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert ``loads`` into the snapshot at ``store``, publish the new version, return it. Reads the tables
+    under ``root``."""
     store = work_dir(spark, "dorm_rooms")
     snap = merge_into_snapshot(spark, read_table(spark, root, "dorm_room_load"), f"{store}/rooms", ROOM_COLUMNS,
                                f"{store}/rejected")
@@ -168,6 +172,8 @@ def dorm_upsert_rooms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dorm_upsert_students(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert ``loads`` into the snapshot at ``store``, publish the new version, return it. Reads the tables
+    under ``root``."""
     store = work_dir(spark, "dorm_students")
     snap = merge_into_snapshot(spark, read_table(spark, root, "dorm_student_load"), f"{store}/students",
                                STUDENT_COLUMNS, f"{store}/rejected")
@@ -175,18 +181,26 @@ def dorm_upsert_students(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dorm_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    """Current students per current room; empty rooms give 0, same-named rooms stay apart. Reads the tables
+    under ``root``."""
     return occupancy(*_current(spark, root))
 
 
 def dorm_youngest_rooms(spark: SparkSession, root: str) -> DataFrame:
+    """The k rooms with the lowest mean whole-year age at ``as_of`` (nulls last, then room_id). Reads the
+    tables under ``root``."""
     return youngest_rooms(*_current(spark, root))
 
 
 def dorm_widest_age_gap(spark: SparkSession, root: str) -> DataFrame:
+    """The k rooms with most whole years between earliest and latest birthday (nulls first). Reads the tables
+    under ``root``."""
     return widest_age_gap(*_current(spark, root))
 
 
 def dorm_mixed_rooms(spark: SparkSession, root: str) -> DataFrame:
+    """Names of rooms housing at least two distinct non-null sexes; same-named rooms merge. Reads the tables
+    under ``root``."""
     return mixed_rooms(*_current(spark, root))
 
 
@@ -253,14 +267,18 @@ def student_moves(loads: DataFrame) -> DataFrame:
 
 
 def dorm_student_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Students whose current room differs from the room of their first record, with the batches of both
+    records. First and current records come from one aggregate per id. Reads the tables under ``root``."""
     return student_moves(read_table(spark, root, "dorm_student_load"))
 
 
 DORM_STUDENT_MOVES_SQL = """
 SELECT id, first_room_id, current_room_id, first_batch, current_batch FROM (
   SELECT id,
-         arg_min_null(room_id, (batch_no, pos)) AS first_room_id, arg_max_null(room_id, (batch_no, pos)) AS current_room_id,
-         arg_min_null(batch_no, (batch_no, pos)) AS first_batch, arg_max_null(batch_no, (batch_no, pos)) AS current_batch
+         arg_min_null(room_id, (batch_no, pos)) AS first_room_id,
+         arg_max_null(room_id, (batch_no, pos)) AS current_room_id,
+         arg_min_null(batch_no, (batch_no, pos)) AS first_batch,
+         arg_max_null(batch_no, (batch_no, pos)) AS current_batch
   FROM dorm_student_load WHERE id IS NOT NULL GROUP BY id
 ) WHERE first_room_id IS DISTINCT FROM current_room_id
 """

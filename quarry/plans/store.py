@@ -438,66 +438,92 @@ def _t(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 
 
 def film_count_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Films per category name (a film counts once per category listing), largest first. Reads the tables
+    under ``root``."""
     return count_by_category(*_t(spark, root, "category", "film_category", "film"))
 
 
 def film_top_rented_actors(spark: SparkSession, root: str) -> DataFrame:
+    """The k actors (by id) whose films' copies were rented most; ties by actor_id. Reads the tables under
+    ``root``."""
     return top_rented_actors(*_t(spark, root, "actor", "film_actor", "film", "inventory", "rental"))
 
 
 def film_top_spend_category(spark: SparkSession, root: str) -> DataFrame:
+    """The category whose rentals add up to the largest sum of the film's rental_rate. Reads the tables under
+    ``root``."""
     return top_spend_category(*_t(spark, root, "rental", "inventory", "film", "film_category", "category"))
 
 
 def film_not_in_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Titles of films without any copy, by title. Reads the tables under ``root``."""
     return not_in_inventory(*_t(spark, root, "film", "inventory"))
 
 
 def film_top_category_actors(spark: SparkSession, root: str) -> DataFrame:
+    """Actor names with the n highest film counts in one category, ties kept; namesakes merge. Reads the
+    tables under ``root``."""
     return top_category_actors(*_t(spark, root, "actor", "film_actor", "film_category", "category"))
 
 
 def film_city_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Active and inactive renters per city name, most inactive first. Reads the tables under ``root``."""
     return city_activity(*_t(spark, root, "renter"))
 
 
 def film_top_hours_by_city_class(spark: SparkSession, root: str) -> DataFrame:
+    """Per city class, the film category with the most whole rental hours. Reads the tables under ``root``."""
     return top_hours_by_city_class(*_t(spark, root, "renter", "rental", "inventory", "film_category", "category"))
 
 
 def film_rank_in_category(spark: SparkSession, root: str) -> DataFrame:
+    """The n most rented films of each category name by dense rank, ties kept. Reads the tables under ``root``."""
     return rank_in_category(*_t(spark, root, "rental", "inventory", "film", "film_category", "category"))
 
 
 def film_stocked_never_rented(spark: SparkSession, root: str) -> DataFrame:
+    """Films with at least one copy where no copy was ever rented, with their copy count. Reads the tables
+    under ``root``."""
     return stocked_never_rented(*_t(spark, root, "film", "inventory", "rental"))
 
 
 def actor_namesakes(spark: SparkSession, root: str) -> DataFrame:
+    """Actor names held by two or more ids, with the distinct films of all those ids. Reads the tables under
+    ``root``."""
     return namesakes(*_t(spark, root, "actor", "film_actor"))
 
 
 def rental_hours_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals, unreturned rentals and total whole hours per renter city. Reads the tables under ``root``."""
     return hours_by_city(*_t(spark, root, "rental", "renter"))
 
 
 def rental_hours_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Exact count and approximate median / 90th percentile of whole rental hours per category. Reads the
+    tables under ``root``."""
     return hours_quantiles_approx(*_t(spark, root, "rental", "inventory", "film_category", "category"))
 
 
 def rental_monthly_category_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals and exact rental-rate revenue per UTC calendar month and category name. Reads the tables under
+    ``root``."""
     return monthly_category_revenue(*_t(spark, root, "rental", "inventory", "film", "film_category", "category"))
 
 
 def rental_unreturned(spark: SparkSession, root: str) -> DataFrame:
+    """Every never-returned rental with its film (null if the copy or film is unknown) and renter city. Reads
+    the tables under ``root``."""
     return unreturned(*_t(spark, root, "rental", "inventory", "film", "renter"))
 
 
 def renter_rental_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per renter: rentals, distinct films, first and last rental, and returned share. Reads the tables under
+    ``root``."""
     return rental_profile(*_t(spark, root, "rental", "inventory", "renter"))
 
 
 def renter_top_category(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer, the category name rented most (ties by name). Reads the tables under ``root``."""
     return top_category_per_renter(*_t(spark, root, "rental", "inventory", "film_category", "category"))
 
 
@@ -624,10 +650,14 @@ FROM film GROUP BY trim(title) HAVING count(*) > 1
 
 
 def rental_data_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC month of rental_date: rentals, never returned, returned before rented, returned within an
+    hour, and entered late (an earlier rental_id has a later rental_date). Reads the tables under ``root``."""
     return data_quality_by_month(*_t(spark, root, "rental"))
 
 
 def film_duplicate_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Titles (ignoring surrounding spaces) held by more than one film, with how many films and how many
+    differently stored spellings share them. Reads the tables under ``root``."""
     return duplicate_titles(*_t(spark, root, "film"))
 
 
@@ -663,6 +693,8 @@ FROM inventory i LEFT JOIN per_copy p USING (inventory_id) GROUP BY i.store_id
 
 
 def inventory_store_utilisation(spark: SparkSession, root: str) -> DataFrame:
+    """Per store: copies, distinct films, copies rented at least once, rentals of its copies and rentals
+    still open. Rentals are reduced to one row per copy before the join. Reads the tables under ``root``."""
     return store_utilisation(*_t(spark, root, "inventory", "rental"))
 
 
