@@ -143,10 +143,13 @@ def load_and_export(spark: SparkSession, rooms_path: str, students_path: str, st
     rooms, students = rooms.select(*ROOM_COLUMNS), students.select(*STUDENT_COLUMNS)
     counts = []
     for name, report in REPORTS.items():
-        result = report(rooms, students)
+        # A report is one row per room at most; keeping it cached lets the second format
+        # reuse it instead of recomputing the joins (a lost block is simply recomputed).
+        result = report(rooms, students).persist()
         write_json_records(result, f"{out}/{name}.json")
         if fmt == "xml":
             write_xml(result, f"{out}/{name}.xml")
+        result.unpersist()
         # JSON Lines: one record per line, so counting lines counts the rows written.
         counts.append((name, spark.read.text(f"{out}/{name}.json").count()))
     return spark.createDataFrame(counts, "report string, row_count bigint")
