@@ -197,3 +197,14 @@ def test_dorm_export_from_json_array_files(spark, tmp_path):
     occupancy = spark.read.json(str(tmp_path / "out" / "occupancy.json"))
     assert sorted((r.room_id, r.name, r.num_students) for r in occupancy.collect()) == [(1, "Blue", 1), (2, "Green", 1)]
     assert spark.read.json(str(tmp_path / "out" / "mixed_rooms.json")).count() == 0
+
+
+def test_declared_table_schemas_match_the_files(spark):
+    from quarry.schemas import TABLE_SCHEMAS
+    from quarry.tables import table_path
+    from tests.oracle import data_dir
+    root = data_dir("sf0.001")
+    for name, ddl in TABLE_SCHEMAS.items():
+        inferred = spark.read.parquet(table_path(root, name)).schema
+        declared = spark.read.schema(ddl).parquet(table_path(root, name)).schema
+        assert [(f.name, f.dataType) for f in declared.fields] == [(f.name, f.dataType) for f in inferred.fields], name
