@@ -69,6 +69,37 @@ def _confirmed(documents: DataFrame, pairs: DataFrame, signatures: DataFrame) ->
                    .select("a", "b"), "near_links")
 
 
+def _possible_between_groups(documents: DataFrame, undecided: DataFrame) -> DataFrame:
+    """Pairs of documents in different groups that can still be similar enough.
+
+    With the shingles of every set in one order, rarest first, two similar sets must share one
+    early in both: at least ``need`` shingles have to follow.  Texts that share a passage but
+    differ elsewhere have their own rare shingles in front, so they never meet.
+    """
+    sets = pick(documents, undecided.withColumnRenamed("doc", "doc_id")).mapInPandas(_sets, "doc long, shingles array<long>")
+    entries = written(sets.select("doc", F.explode("shingles").alias("shingle")), "rest_shingles")
+    counts = entries.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    # A shingle of one document cannot be shared, but takes its place in front.
+    ordered = (entries.join(counts, "shingle", "left").groupBy("doc").agg(
+        F.count("*").alias("size"), F.array_sort(F.collect_list(F.when(F.col("n") > 1, F.struct("n", "shingle")))).alias("common"))
+        .withColumn("own", F.col("size") - F.size("common")))
+    early = (ordered.join(undecided, "doc").select("doc", "group", "size", "own", F.posexplode("common").alias("at", "entry"))
+             .select("doc", "group", "size", F.col("entry.shingle").alias("shingle"),
+                     (F.col("size") - F.col("own") - F.col("at")).alias("left"))
+             .where(100 * F.col("left") >= SIMILARITY_PERCENT * F.col("size")))
+    early = written(early, "early_shingles")
+    # Members of the group that most documents of a shingle belong to are compared with the others only.
+    main = (early.groupBy("shingle", "group").agg(F.count("*").alias("n")).groupBy("shingle")
+            .agg(F.max_by("group", "n").alias("main"), F.count("*").alias("groups")).where("groups > 1").select("shingle", "main"))
+    side = lambda name: F.struct("doc", "group", "size", "left").alias(name)
+    a = early.join(main, "shingle").where("group != main").select("shingle", side("a"))
+    b = early.join(main, "shingle").select("shingle", "main", side("b"))
+    need = SIMILARITY_PERCENT * (F.col("a.size") + F.col("b.size"))
+    return (a.join(b, "shingle").where("a.group != b.group and (b.group = main or a.doc < b.doc)")
+            .where((100 + SIMILARITY_PERCENT) * F.least("a.left", "b.left") >= need)
+            .select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b")).distinct())
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """One row per document with the group of near-duplicates it belongs to.
 
@@ -79,9 +110,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     texts have no shingle, are linked with nothing and are kept.
 
     Equal shingle sets are merged first, so copies cost one row each.  Each band bucket links
-    its members to its smallest one, which joins a large group in linear work.  Members that
-    are not joined to their bucket's smallest document are then compared with the bucket's
-    members in other groups, so no link between groups is lost.
+    its members to its smallest one, which joins a large group in linear work.  Buckets that
+    still hold several groups are searched again for links between groups, so none is lost.
     """
     documents = documents.select("doc_id", "text")
     prints = written(documents.mapInPandas(
@@ -97,15 +127,13 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         F.col("center").alias("a"), F.col("doc").alias("b")).distinct(), signatures)
     groups = written(connected_components(links), "groups")
 
-    of = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_group"))
-    placed = written(buckets.join(of("doc"), "doc", "left").join(of("center"), "center", "left").select(
-        "band", "doc", F.coalesce("doc_group", "doc").alias("group"),
-        (F.coalesce("doc_group", "doc") != F.coalesce("center_group", "center")).alias("apart"),
-        (F.col("doc") == F.col("center")).alias("is_center")), "placed")
-    apart = placed.where("apart").select("band", F.col("doc").alias("a"), F.col("group").alias("a_group"))
-    others = placed.where("not is_center").select("band", F.col("doc").alias("b"), F.col("group").alias("b_group"),
-                                                  F.col("apart").alias("b_apart"))
-    rest = apart.join(others, "band").where("a_group != b_group and (not b_apart or a < b)").select("a", "b").distinct()
+    placed = buckets.join(groups.withColumnRenamed("node", "doc"), "doc", "left").join(
+        groups.select(F.col("node").alias("center"), F.col("component").alias("center_group")), "center", "left")
+    placed = written(placed.select("band", "doc", F.coalesce("component", "doc").alias("group"),
+                                   F.coalesce("center_group", "center").alias("center_group")), "placed")
+    open_bands = placed.where("group != center_group").select("band").distinct()
+    undecided = written(placed.join(open_bands, "band", "left_semi").select("doc", "group").distinct(), "undecided")
+    rest = _possible_between_groups(documents, undecided)
     more = _confirmed(documents, rest, signatures)
     if not more.isEmpty():
         groups = written(connected_components(links.union(more)), "groups")
