@@ -100,13 +100,14 @@ def judge_urls(urls: DataFrame, rules: dict[str, str], unwanted: frozenset[str]
                                  split("pieces").alias("words")), "url_words")
 
     marked = F.arrays_overlap("words", F.array(*map(F.lit, sorted(unwanted))))
-    examples = rated.select("host", marked.alias("bad"), F.explode("words").alias("word")).distinct()
+    examples = rated.select(marked.alias("bad"), F.explode("words").alias("word"))
     bad, good = F.count_if("bad"), F.count_if(~F.col("bad"))
     sums = examples.agg(bad.alias("bad"), good.alias("good"), F.count_distinct("word").alias("words")).first()
     odds = F.log((bad + 1) / float(sums.bad + sums.words + 1)) - F.log((good + 1) / float(sums.good + sums.words + 1))
     weights = {row.word: row.odds for row in examples.groupBy("word").agg(odds.alias("odds"), F.count("*").alias("n"))
                .orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()}
-    prior = math.log((sums.bad + 1) / (sums.good + 1))
+    urls_of = rated.agg(F.count_if(marked).alias("bad"), F.count_if(~marked).alias("good")).first()
+    prior = math.log((urls_of.bad + 1) / (urls_of.good + 1))
 
     @F.pandas_udf(StringType())
     def decide(words: pd.Series) -> pd.Series:
