@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cache
 from zlib import crc32
 
 import numpy as np
@@ -19,8 +20,8 @@ SEPARATOR = np.uint32(0).tobytes()
 # Pieces packed together by one task; more pieces make more groups, each short of the optimum
 # by a few sequences at most.
 GROUP_PIECES = 25_000
-# Distinct words whose ids a task remembers before it starts afresh (about 200 MB).
-REMEMBERED_WORDS = 1_000_000
+# Distinct words whose ids a worker remembers before it starts afresh (about 100 MB).
+REMEMBERED_WORDS = 500_000
 
 
 class WordIds(dict):
@@ -32,18 +33,33 @@ class WordIds(dict):
 
     def __init__(self, tokenizer_file: str):
         super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        return ids
-
-    def encode(self, text: str | None) -> bytes:
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text and the separator."""
+        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" "))) + SEPARATOR
+        fresh = set().union(*split).difference(self)
+        # Letters and the mark behind them are tokens of their own, and case is folded.
+        parts = {word: (stem.lower() if stem.isascii() else stem, word[-1:]) for word in fresh
+                 if (stem := word[:-1]).isalpha() and word[-1] in ".,;:!?"}
+        parts |= {word: (word.lower(), "") for word in fresh if word.isascii() and word.isalpha()}
+        new = list({part for word in fresh for part in parts.get(word, (word,))}.difference(self))
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            self[word] = np.array(found.ids, "<u4").tobytes()
+        for word, (stem, mark) in parts.items():
+            self[word] = self[stem] + self[mark]
+        return (b"".join(map(self.__getitem__, words)) + SEPARATOR for words in split)
+
+
+@cache
+def word_ids(tokenizer_file: str) -> WordIds:
+    """One table per Python worker, which later tasks of the worker go on using."""
+    return WordIds(tokenizer_file)
 
 
 def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -53,11 +69,10 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = SEQU
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordIds(tokenizer_file)
+        words = word_ids(tokenizer_file)
         for batch in batches:
             out = []
-            for doc_id, text in zip(batch.doc_id, batch.text, strict=True):
-                ids = words.encode(text)
+            for doc_id, ids in zip(batch.doc_id, words.encode(batch.text), strict=True):
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start : start + 4 * capacity]
                     out.append((doc_id, piece, start // 4, len(part) // 4, crc32(part)))
