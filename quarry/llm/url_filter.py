@@ -90,9 +90,9 @@ def judge_urls(urls: DataFrame, rules: dict[str, str], unwanted: frozenset[str]
     """
     host, path = host_and_path(F.col("url"))
     parts = urls.select("page_id", host.alias("host"), path.alias("path")).withColumn("pieces", pieces(F.col("host"), F.col("path")))
-    # One count per host keeps a site with very many pages from filling the model.
+    # Words are counted once per host; a name of one host only can be several words run together.
     spread = parts.select("host", F.explode("pieces").alias("word")).distinct().groupBy("word").count()
-    top = {row.word: row["count"] for row in spread.where(F.length("word") > 1).orderBy(F.desc("count"), "word").limit(VOCABULARY).collect()}
+    top = {row.word: row["count"] for row in spread.where((F.length("word") > 1) & (F.col("count") > 1)).orderBy(F.desc("count"), "word").limit(VOCABULARY).collect()}
     counts = {word: top.get(word, 0) + 1 for word in {*top, *unwanted}}
     total = math.log(sum(counts.values()) or 1)
     split = _splitter({word: total - math.log(n) for word, n in counts.items()}, total + 1)
