@@ -67,7 +67,7 @@ def bin_right_closed(col: Column | str, edges: Sequence[float], labels: Sequence
 def extract_leading_amount(col: Column | str) -> Column:
     """The whole number after a leading ``$`` (fraction dropped); null when there is none."""
     digits = F.regexp_extract(_col(col), r"^\$(\d+)", 1)
-    return F.when(digits != F.lit(""), digits.try_cast("int"))
+    return F.when(digits != F.lit(""), digits.try_cast("bigint"))
 
 
 def null_tokens(col: Column | str, tokens: Iterable[str] = ("NULL", "null", "")) -> Column:
@@ -106,14 +106,16 @@ def _calendar_key(ts: Column) -> tuple[Column, Column]:
 
 
 def whole_years_between(start: Column | str, end: Column | str) -> Column:
-    """Complete calendar years from ``start`` to ``end`` (UTC).
+    """Complete calendar years from ``start`` to ``end`` (UTC), negative if ``end`` comes first.
 
     A year is complete when the month, day and time of day of ``end`` reach those of
     ``start``; so a 29 February start completes a year on 1 March of a common year.
     """
     sy, sk = _calendar_key(_col(start))
     ey, ek = _calendar_key(_col(end))
-    return ey - sy - F.when(ek < sk, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
+    forward = ey - sy - F.when(ek < sk, 1).otherwise(0)
+    backward = ey - sy + F.when(ek > sk, 1).otherwise(0)
+    return F.when((ey > sy) | ((ey == sy) & (ek >= sk)), forward).otherwise(backward).cast("bigint")
 
 
 def whole_hours_between(start: Column | str, end: Column | str) -> Column:

@@ -75,6 +75,10 @@ def approx_quartiles(df: DataFrame, keys: Sequence[str], col: str, quantiles: Se
     return agg.select(*keys, "n", *outs)
 
 
+def _finite(value: Column) -> Column:
+    return value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(math.inf))
+
+
 def _interval_case(intervals: list[tuple[float, float]], value: Column, make) -> Column:
     out = None
     for i, (lo, hi) in enumerate(intervals):
@@ -85,7 +89,7 @@ def _interval_case(intervals: list[tuple[float, float]], value: Column, make) ->
 
 def exact_order_statistics(df: DataFrame, col: str, ranks: Sequence[int], n: int, lo: float, hi: float,
                            buckets: int = 1000, max_collect: int = 20_000) -> dict[int, float]:
-    """Values at 0-based ``ranks`` of the sorted non-null ``col`` (``n`` values in [lo, hi]).
+    """Values at 0-based ``ranks`` of the sorted finite values of ``col`` (``n`` values in [lo, hi]).
 
     Distributed selection: each round counts the candidate intervals' values in
     ``buckets`` equal-width buckets (one small aggregate), keeps the bucket holding each
@@ -95,12 +99,10 @@ def exact_order_statistics(df: DataFrame, col: str, ranks: Sequence[int], n: int
     driver.
     """
     v = F.col(col).cast("double")
-    values = df.select(v.alias("__v")).where(F.col("__v").isNotNull())
+    values = df.select(v.alias("__v")).where(_finite(F.col("__v")))
     found: dict[int, float] = {}
     pending = [(lo, hi, 0, n, sorted(set(ranks)))]
-    for _ in range(64):
-        if not pending:
-            return found
+    while pending:  # an interval's ends fall into different buckets, so each round narrows it
         constant = [p for p in pending if p[0] == p[1]]
         for p in constant:
             for r in p[4]:
@@ -137,33 +139,42 @@ def exact_order_statistics(df: DataFrame, col: str, ranks: Sequence[int], n: int
                     if inside:
                         pending.append((mn, mx, below, c, inside))
                     below += c
-    raise RuntimeError("order statistics did not converge")
+    return found
 
 
 def _range_columns(col: str) -> list[Column]:
-    return [F.count(col).alias("n"), F.min(F.col(col).cast("double")).alias("lo"),
-            F.max(F.col(col).cast("double")).alias("hi")]
+    v = F.col(col).cast("double")
+    finite = F.when(_finite(v), v)
+    return [F.count(finite).alias("n"), F.min(finite).alias("lo"), F.max(finite).alias("hi"),
+            F.count_if(v == F.lit(-math.inf)).alias("below"), F.count_if(v == F.lit(math.inf)).alias("above"),
+            F.count_if(F.isnan(v)).alias("nan")]
 
 
 def exact_quantiles(df: DataFrame, col: str, quantiles: Sequence[float], stats=None,
                     **kwargs) -> list[float | None]:
     """Exact quantiles with linear interpolation at position q * (n - 1) of the sorted values.
 
-    ``stats`` may carry an already computed row with the column's ``n``, ``lo`` and ``hi``.
+    Infinities take part in the order, and NaN comes last, as when Spark sorts.  ``stats`` may
+    carry an already computed row with the columns of ``_range_columns``.
     """
     stats = stats or df.agg(*_range_columns(col)).first()
-    n = stats["n"]
+    n = stats["n"] + stats["below"] + stats["above"] + stats["nan"]
     if not n:
         return [None for _ in quantiles]
     positions = [q * (n - 1) for q in quantiles]
     wanted = set()
     for h in positions:
         wanted.update({math.floor(h), math.ceil(h)})
-    ranked = exact_order_statistics(df, col, sorted(wanted), n, stats["lo"], stats["hi"], **kwargs)
+    first, last = stats["below"], stats["below"] + stats["n"]
+    inside = [r - first for r in sorted(wanted) if first <= r < last]
+    ranked = {r: -math.inf if r < first else math.inf if r < last + stats["above"] else math.nan for r in wanted}
+    if inside:
+        found = exact_order_statistics(df, col, inside, stats["n"], stats["lo"], stats["hi"], **kwargs)
+        ranked |= {r + first: value for r, value in found.items()}
     out = []
     for h in positions:
         lower, upper = math.floor(h), math.ceil(h)
-        if lower == upper:
+        if lower == upper or ranked[lower] == ranked[upper]:
             out.append(ranked[lower])
         else:
             out.append((upper - h) * ranked[lower] + (h - lower) * ranked[upper])
@@ -190,7 +201,24 @@ def threshold_summary(df: DataFrame, col: str, threshold: float, **kwargs) -> Da
 
 
 def first_percentile_above(df: DataFrame, col: str, threshold: float, **kwargs) -> DataFrame:
-    """The lowest whole percentile p (0..100) whose interpolated value exceeds ``threshold``."""
-    levels = exact_quantiles(df.where(F.col(col).isNotNull()), col, [p / 100.0 for p in range(101)], **kwargs)
-    hit = next(((p, val) for p, val in enumerate(levels) if val is not None and val > threshold), (None, None))
+    """The lowest whole percentile p (0..100) whose interpolated value exceeds ``threshold``.
+
+    One aggregate gives the number of values at or below the threshold and the values on either
+    side of it, which settle the percentile; only its own value is then searched.  NaN counts as
+    above every threshold.
+    """
+    v, limit = F.col(col).cast("double"), float(threshold)
+    base = df.where(v.isNotNull())
+    side = base.agg(F.count_if(v <= limit).alias("below"), F.max(F.when(v <= limit, v)).alias("low"),
+                    F.min(F.when(v > limit, v)).alias("high"), F.count(v).alias("values")).first()
+
+    def exceeds(p: int) -> bool:
+        place = p / 100.0 * (side["values"] - 1)
+        lower, upper = math.floor(place), math.ceil(place)
+        if lower < side["below"] <= upper:
+            return (upper - place) * side["low"] + (place - lower) * side["high"] > limit
+        return lower >= side["below"]
+
+    first = next((p for p in range(101) if exceeds(p)), None) if side["values"] else None
+    hit = (first, None if first is None else exact_quantiles(base, col, [first / 100.0], **kwargs)[0])
     return df.sparkSession.createDataFrame([hit], "percentile int, value double")

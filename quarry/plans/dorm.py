@@ -111,22 +111,29 @@ REPORTS = {
 # --------------------------------------------------------------------------- jobs
 
 def read_loads(spark: SparkSession, rooms_path: str, students_path: str,
-               arrays: bool = False) -> tuple[DataFrame, DataFrame]:
+               arrays: bool = False, after: tuple[int, int] = (0, 0)) -> tuple[DataFrame, DataFrame]:
     """Room and student load records.
 
     JSON Lines records carry their own ``batch_no`` and ``pos``.  With ``arrays`` each file
     holds one JSON array of plain records (a student's room under ``room`` or ``room_id``);
-    files apply in path order and records in array order.
+    files apply in path order and records in array order, numbered above the batches ``after``
+    that earlier runs stored of rooms and of students.
     """
     if not arrays:
         return (read_json_records(spark, rooms_path, ROOM_LOAD_SCHEMA, False),
                 read_json_records(spark, students_path, STUDENT_LOAD_SCHEMA, False))
-    rooms = read_json_array_files(spark, rooms_path, ROOM_RECORD_SCHEMA)
-    students = read_json_array_files(spark, students_path, STUDENT_RECORD_SCHEMA).select(
+    rooms = read_json_array_files(spark, rooms_path, ROOM_RECORD_SCHEMA, after[0])
+    students = read_json_array_files(spark, students_path, STUDENT_RECORD_SCHEMA, after[1]).select(
         "batch_no", "pos", "id", "name", "birthday", F.coalesce("room_id", "room").alias("room_id"), "sex")
     return rooms, students
 
 
+def _last_batch(spark: SparkSession, store: str) -> int:
+    """The highest batch number in a snapshot, 0 before its first version."""
+    stored = read_snapshot(spark, store)
+    return (stored.agg(F.max("batch_no")).first()[0] or 0) if stored is not None else 0
+
+
 def load_and_export(spark: SparkSession, rooms_path: str, students_path: str, store: str, out: str,
                     fmt: str = "json", arrays: bool = False) -> DataFrame:
     """The dormitory job: load both inputs, upsert rooms then students, export the reports.
@@ -136,7 +143,8 @@ def load_and_export(spark: SparkSession, rooms_path: str, students_path: str, st
     """
     if fmt not in ("json", "xml"):
         raise ValueError("fmt must be json or xml")
-    room_loads, student_loads = read_loads(spark, rooms_path, students_path, arrays)
+    after = tuple(_last_batch(spark, f"{store}/{name}") for name in ("rooms", "students"))
+    room_loads, student_loads = read_loads(spark, rooms_path, students_path, arrays, after)
     rooms = merge_into_snapshot(spark, room_loads, f"{store}/rooms", ROOM_COLUMNS, f"{store}/rejected_rooms")
     students = merge_into_snapshot(spark, student_loads, f"{store}/students", STUDENT_COLUMNS,
                                    f"{store}/rejected_students")

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from quarry.functions.columns import extract_leading_amount, recode_else_keep
 from quarry.sources.files import read_csv_typed, read_partition
-from quarry.sources.sinks import write_csv
+from quarry.sources.sinks import write_csv, write_quarantine
 
 PEOPLE_SCHEMA = T.StructType([
     T.StructField("rank", T.IntegerType()), T.StructField("name", T.StringType()),
@@ -45,11 +45,15 @@ def archive_partition(spark: SparkSession, archive: str, nationality: str = "Rus
 
 
 def clean_join_union(spark: SparkSession, people_csv: str, countries_csv: str, archive: str, out: str,
-                     nationality: str = "Russia") -> DataFrame:
+                     nationality: str = "Russia", quarantine: str | None = None) -> DataFrame:
     """The rich-list job: read both CSVs with declared schemas, clean and join, append the
-    archived partition unparsed (duplicates kept), write headed CSV and return the rows."""
-    people, _ = read_csv_typed(spark, people_csv, PEOPLE_SCHEMA)
-    countries, _ = read_csv_typed(spark, countries_csv, COUNTRY_SCHEMA)
+    archived partition unparsed (duplicates kept), write headed CSV and return the rows.
+
+    Malformed lines of either file are appended to ``quarantine`` when given."""
+    people, bad_people = read_csv_typed(spark, people_csv, PEOPLE_SCHEMA)
+    countries, bad_countries = read_csv_typed(spark, countries_csv, COUNTRY_SCHEMA)
+    if quarantine:
+        write_quarantine(bad_people.unionByName(bad_countries), quarantine)
     result = clean_people(people, countries).unionByName(archive_partition(spark, archive, nationality))
     write_csv(result, out)
     return result

@@ -7,7 +7,7 @@ snapshot and the folder being read is never overwritten.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -30,8 +30,9 @@ def write_xml(df: DataFrame, path: str, root_tag: str = "rows", row_tag: str = "
 
 def write_quarantine(df: DataFrame, path: str) -> int:
     """Append rejected rows to a quarantine table and return how many were written."""
-    df.write.mode("append").parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+    written = Observation()
+    df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
+    return written.get["rows"]
 
 
 def _manifest(store: str) -> str:

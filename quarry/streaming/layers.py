@@ -29,11 +29,14 @@ def _run(stream_writer, path: str) -> None:
         raise query.exception()
 
 
+def _text_schema(fields: Sequence[str]) -> T.StructType:
+    return T.StructType([T.StructField(f, T.StringType(), True) for f in fields])
+
+
 def landed_rows(spark: SparkSession, landing: str, fields: Sequence[str], tokens=MISSING_TOKENS,
                 files_per_trigger: int | None = None) -> DataFrame:
     """Stream of data lines of newly landed headed CSV files, text fields, tokens nulled."""
-    schema = T.StructType([T.StructField(f, T.StringType(), True) for f in fields])
-    reader = (spark.readStream.schema(schema).option("header", True).option("escape", '"')
+    reader = (spark.readStream.schema(_text_schema(fields)).option("header", True).option("escape", '"')
               .option("multiLine", True).option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False))
     if files_per_trigger:
@@ -49,13 +52,14 @@ def load_landed(spark: SparkSession, landing: str, raw: str, checkpoint: str, fi
     _run(rows.writeStream.format("parquet").option("checkpointLocation", checkpoint), raw)
 
 
-def appended_rows(spark: SparkSession, table: str, files_per_trigger: int | None = None) -> DataFrame:
+def appended_rows(spark: SparkSession, table: str, files_per_trigger: int | None = None,
+                  schema: T.StructType | None = None) -> DataFrame:
     """Stream of the rows appended to a Parquet table since the consuming query's checkpoint.
 
-    The column list is looked up from the table itself.  When the table is a streaming
+    The column list is looked up from the table itself, which needs a first row, unless ``schema`` is given.  When the table is a streaming
     sink, only files its commit log lists are read, so a half-written batch never leaks.
     """
-    schema = spark.read.parquet(table).schema
+    schema = schema or spark.read.parquet(table).schema
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
@@ -63,20 +67,20 @@ def appended_rows(spark: SparkSession, table: str, files_per_trigger: int | None
 
 
 def start_promote(spark: SparkSession, source: str, target: str, checkpoint: str,
-                  files_per_trigger: int | None = None) -> StreamingQuery:
+                  files_per_trigger: int | None = None, schema: T.StructType | None = None) -> StreamingQuery:
     """Start appending the rows added to ``source`` since the last run to ``target``.
 
     Returns the running query.
     """
-    rows = appended_rows(spark, source, files_per_trigger)
+    rows = appended_rows(spark, source, files_per_trigger, schema)
     return (rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start(target))
 
 
 def promote(spark: SparkSession, source: str, target: str, checkpoint: str,
-            files_per_trigger: int | None = None) -> None:
+            files_per_trigger: int | None = None, schema: T.StructType | None = None) -> None:
     """Append the rows added to ``source`` since the last run to ``target``, unchanged."""
-    query = start_promote(spark, source, target, checkpoint, files_per_trigger)
+    query = start_promote(spark, source, target, checkpoint, files_per_trigger, schema)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -97,9 +101,9 @@ class LayerPaths:
 
 def run_layers(spark: SparkSession, landing: str, root: str, fields: Sequence[str]) -> DataFrame:
     """One scheduled run: load new landed files into raw, then promote raw to stage and
-    stage to master.  Returns the master table."""
-    paths = LayerPaths(root)
+    stage to master.  Returns the master table, empty until a first file has landed."""
+    paths, schema = LayerPaths(root), _text_schema(fields)
     load_landed(spark, landing, paths.table("raw"), paths.checkpoint("raw"), fields)
-    promote(spark, paths.table("raw"), paths.table("stage"), paths.checkpoint("stage"))
-    promote(spark, paths.table("stage"), paths.table("master"), paths.checkpoint("master"))
-    return spark.read.parquet(paths.table("master"))
+    promote(spark, paths.table("raw"), paths.table("stage"), paths.checkpoint("stage"), schema=schema)
+    promote(spark, paths.table("stage"), paths.table("master"), paths.checkpoint("master"), schema=schema)
+    return spark.read.schema(schema).parquet(paths.table("master"))

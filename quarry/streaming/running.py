@@ -1,15 +1,15 @@
 """Running totals over a stream, published as a result table after every trigger.
 
-Each micro-batch is reduced to per-key sums of its measures, added to the totals of the
-latest published result table, and published as the next version tagged with the batch id.
-The published table is the state: a batch replayed after a failure finds its id already
-applied and is skipped, so a restart neither loses nor double-counts a row.  Because each
-batch is an ordinary batch query, adaptive execution sizes its shuffle.
+Each micro-batch is reduced to per-key sums of its measures and added to the totals kept beside
+the stream's progress, in its checkpoint folder, tagged with the batch id.  Progress and totals
+therefore belong together: a batch repeated after a failure is not counted twice, and a new
+checkpoint reads its source from the start and counts from zero.  Because each batch is an
+ordinary batch query, adaptive execution sizes its shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,23 +18,24 @@ from quarry.sources.sinks import publish_snapshot, read_snapshot, snapshot_tag
 
 
 def running_sums(spark: SparkSession, rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Column],
-                 checkpoint: str, store: str) -> DataFrame | None:
+                 checkpoint: str, store: str, prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame | None:
     """Keep ``sum(measure)`` per key over everything a streaming ``rows`` has delivered.
 
     Counts are sums of 1, conditional counts sums of 0/1; a sum stays null while all its
-    inputs are null.  Returns the latest published totals.
+    inputs are null.  ``prepare`` turns each batch into the rows to sum; it is the place to
+    reduce a batch before it joins static tables.  Returns the latest published totals.
     """
     names = list(measures)
+    state = f"{checkpoint.rstrip('/')}/totals"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        applied = snapshot_tag(spark, store)
-        if applied is not None and applied >= batch_id:
-            return
-        delta = batch.groupBy(*keys).agg(*[F.sum(measures[n]).alias(n) for n in names])
-        current = read_snapshot(spark, store)
-        merged = delta if current is None else current.select(*keys, *names).unionByName(delta)
-        totals = merged.groupBy(*keys).agg(*[F.sum(n).alias(n) for n in names])
-        publish_snapshot(totals, store, tag=batch_id)
+        applied = snapshot_tag(spark, state)
+        if applied is None or applied < batch_id:
+            delta = (prepare(batch) if prepare else batch).groupBy(*keys).agg(*[F.sum(measures[n]).alias(n) for n in names])
+            current = read_snapshot(spark, state)
+            merged = delta if current is None else current.select(*keys, *names).unionByName(delta)
+            publish_snapshot(merged.groupBy(*keys).agg(*[F.sum(n).alias(n) for n in names]), state, tag=batch_id)
+        publish_snapshot(read_snapshot(spark, state), store)
 
     query = (rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

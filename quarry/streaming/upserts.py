@@ -2,9 +2,8 @@
 
 Per key the record with the highest sequence seen so far wins, whatever order records
 arrive in: the snapshot keeps each key's sequence, and a merge keeps the latest of the
-snapshot's record and the new ones.  Replaying records therefore changes nothing, and a
-stream batch replayed after a failure (tagged snapshots record the last batch applied) is
-skipped outright.
+snapshot's record and the new ones.  Replaying records therefore changes nothing, whether a
+stream repeats a batch after a failure or starts over with a new checkpoint.
 """
 
 from __future__ import annotations
@@ -15,12 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from quarry.operators.relational import latest_by_key, split_null_keys
-from quarry.sources.sinks import publish_snapshot, read_snapshot, snapshot_tag, write_quarantine
+from quarry.sources.sinks import publish_snapshot, read_snapshot, write_quarantine
 
 
 def merge_records(spark: SparkSession, records: DataFrame, store: str, keys: Sequence[str],
-                  sequence: Sequence[str], columns: Sequence[str], quarantine: str | None = None,
-                  tag: int | None = None) -> None:
+                  sequence: Sequence[str], columns: Sequence[str], quarantine: str | None = None) -> None:
     """Upsert ``records`` into the snapshot at ``store`` and publish the next version.
 
     ``columns`` are the snapshot's columns (keys and sequence included).  Records with a
@@ -33,22 +31,21 @@ def merge_records(spark: SparkSession, records: DataFrame, store: str, keys: Seq
     candidates = valid.select(*columns)
     if current is not None:
         candidates = current.select(*columns).unionByName(candidates)
-    publish_snapshot(latest_by_key(candidates, keys, sequence), store, tag=tag)
+    publish_snapshot(latest_by_key(candidates, keys, sequence), store)
 
 
 def stream_upserts(spark: SparkSession, source: str, schema: T.StructType, store: str, checkpoint: str,
-                   keys: Sequence[str], sequence: Sequence[str], files_per_trigger: int | None = None) -> DataFrame:
+                   keys: Sequence[str], sequence: Sequence[str], files_per_trigger: int | None = None,
+                   quarantine: str | None = None) -> DataFrame:
     """Consume the Parquet files landed in ``source`` since the last run into ``store``.
 
+    Records with a null key are rejected, and appended to ``quarantine`` when given.
     Returns the published snapshot after the run (all columns, sequence included).
     """
     columns = schema.fieldNames()
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        applied = snapshot_tag(spark, store)
-        if applied is not None and applied >= batch_id:
-            return
-        merge_records(spark, batch, store, keys, sequence, columns, tag=batch_id)
+        merge_records(spark, batch, store, keys, sequence, columns, quarantine)
 
     reader = spark.readStream.schema(schema)
     if files_per_trigger:

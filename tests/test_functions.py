@@ -57,9 +57,9 @@ def test_month_start_is_utc_whatever_the_session_zone(spark):
 
 
 def test_leading_amount_drops_fraction_and_rejects_text(spark):
-    vals = ["$23.4 Billion", "$70 Billion", "unknown", "$ 5", "", None, "$60"]
+    vals = ["$23.4 Billion", "$70 Billion", "unknown", "$ 5", "", None, "$60", "$3000000000"]
     df = spark.createDataFrame([(v,) for v in vals], "v string")
-    assert [r[0] for r in df.select(extract_leading_amount("v")).collect()] == [23, 70, None, None, None, None, 60]
+    assert [r[0] for r in df.select(extract_leading_amount("v")).collect()] == [23, 70, None, None, None, None, 60, 3000000000]
 
 
 def test_null_tokens_keep_other_text_byte_for_byte(spark):
@@ -86,6 +86,11 @@ def test_truncated_mod_keeps_dividend_sign(spark):
     assert [r[0] for r in df.select(truncated_mod("v", 10)).collect()] == [7, -8, -1, 9]
 
 
+def test_a_birthday_still_to_come_is_no_year_away(spark):
+    df = spark.sql("SELECT timestamp'2024-03-01 00:00:00Z' AS a, timestamp'2024-01-01 00:00:00Z' AS b")
+    assert tuple(df.select(whole_years_between("a", "b"), whole_years_between("b", "a")).first()) == (0, 0)
+
+
 def test_whole_years_match_calendar_arithmetic(spark):
     from hypothesis import given, settings
     from hypothesis import strategies as st
@@ -93,6 +98,8 @@ def test_whole_years_match_calendar_arithmetic(spark):
     moments = st.datetimes(min_value=dt.datetime(1900, 1, 1), max_value=dt.datetime(2100, 12, 31))
 
     def complete_years(a, b):
+        if b < a:
+            return -complete_years(b, a)
         years = b.year - a.year
         if (b.month, b.day, b.time()) < (a.month, a.day, a.time()):
             years -= 1

@@ -4,12 +4,13 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.plans import dorm
 from quarry.sources.files import normalize_csv, read_csv_text, read_csv_typed, read_number_lines, read_partition
-from quarry.sources.sinks import publish_snapshot, read_snapshot, write_json_records, write_xml
+from quarry.sources.sinks import publish_snapshot, read_snapshot, write_json_records, write_quarantine, write_xml
 from quarry.streaming.layers import run_layers
 from quarry.streaming.running import running_sums
 from quarry.streaming.upserts import stream_upserts
@@ -32,6 +33,56 @@ def test_typed_csv_quarantines_malformed_lines(spark, tmp_path):
     assert bad.count() == 1
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_typed_csv_quarantines_short_and_long_lines(spark, tmp_path, multi_line):
+    _write(str(tmp_path / "in" / "a.csv"), "id,age,name\n1,30,ann\n2,31\n3,32,cy,more\nx,33,di\n")
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("age", T.IntegerType()),
+                           T.StructField("name", T.StringType())])
+    good, bad = read_csv_typed(spark, str(tmp_path / "in"), schema, multi_line=multi_line)
+    assert good.count() == 1 and [r.name for r in good.select("name").collect()] == ["ann"]
+    assert sorted((r.line, r.failed_fields) for r in bad.collect()) == [("2,31", []), ("3,32,cy,more", []), ("x,33,di", ["id"])]
+    # Each run reports its own rejects, whatever the table already holds.
+    assert [write_quarantine(bad, str(tmp_path / "bad")) for _ in range(2)] == [3, 3]
+    assert write_quarantine(bad.limit(0), str(tmp_path / "bad")) == 0
+
+
+def test_number_lines_with_a_special_separator(spark, tmp_path):
+    _write(str(tmp_path / "in" / "a.txt"), "7 | 1.5|2\n")
+    assert sorted(map(tuple, read_number_lines(spark, str(tmp_path / "in"), "|").collect())) == [(7, 0, 1.5), (7, 1, 2.0)]
+
+
+def test_layers_run_before_the_first_file_lands(spark, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "layers")
+    os.makedirs(landing)
+    assert run_layers(spark, landing, root, FIELDS).count() == 0
+    _write(f"{landing}/f1.csv", "id,title,note\n1,a,b\n")
+    assert list(map(tuple, run_layers(spark, landing, root, FIELDS).collect())) == [("1", "a", "b")]
+
+
+def test_a_new_checkpoint_keeps_every_row(spark, tmp_path):
+    src, store = str(tmp_path / "src"), str(tmp_path / "store")
+    schema = dorm.STUDENT_LOAD_SCHEMA
+    for batch, name in ((1, "old"), (2, "new")):
+        spark.createDataFrame([(batch, 0, 1, name, None, None, None), (batch, 1, None, "no id", None, None, None)], schema
+                              ).write.mode("append").parquet(src)
+        snap = stream_upserts(spark, src, schema, store, str(tmp_path / f"upserts{batch}"), ["id"], dorm.SEQUENCE,
+                              quarantine=str(tmp_path / "rejects"))
+        rows = spark.readStream.schema(schema).parquet(src)
+        total = running_sums(spark, rows, ["id"], {"n": F.col("batch_no")}, str(tmp_path / f"sums{batch}"), str(tmp_path / "sums"))
+        assert [r.name for r in snap.collect()] == [name]
+    assert dict(total.collect()) == {1: 3, None: 3}
+    assert spark.read.parquet(str(tmp_path / "rejects")).count() == 3
+
+
+def test_a_second_dormitory_run_updates_the_first(spark, tmp_path):
+    store, out = str(tmp_path / "store"), str(tmp_path / "out")
+    for run, name in enumerate(["Red", "Green", "Green"]):
+        _write(str(tmp_path / f"rooms{run}" / "rooms.json"), '[{"id": 2, "name": "%s"}]' % name)
+        _write(str(tmp_path / f"students{run}" / "students.json"), '[{"id": 1, "name": "made up", "room": 2}]')
+        dorm.load_and_export(spark, str(tmp_path / f"rooms{run}"), str(tmp_path / f"students{run}"), store, out, arrays=True)
+        assert [r.name for r in read_snapshot(spark, f"{store}/rooms").collect()] == [name]
+
+
 def test_text_csv_keeps_quoted_fields_and_nulls_tokens(spark, tmp_path):
     # Made-up listing lines with doubled quotes, an embedded line break and missing-value tokens.
     _write(str(tmp_path / "in" / "a.csv"),

@@ -9,7 +9,7 @@ from quarry.operators import series as S
 from quarry.operators.relational import (
     filter_groups, keep_group_max, latest_by_key, split_null_keys, top_n_with_ties, upsert_by_key, value_counts,
 )
-from quarry.operators.stats import first_percentile_above, grouped_describe, threshold_summary
+from quarry.operators.stats import exact_quantiles, first_percentile_above, grouped_describe, threshold_summary
 
 
 def _series(spark, values_by_id):
@@ -18,35 +18,37 @@ def _series(spark, values_by_id):
 
 
 def test_matrix_rows_matching_every_set(spark):
-    df = spark.createDataFrame([(0, [1, 8, 6]), (1, [3, 5, 9]), (2, [5, 4, 1]), (3, [3, 3, 3])],
+    # One value may serve two sets; an empty row and a row that misses one set go.
+    df = spark.createDataFrame([(0, [10]), (1, [20, 30]), (2, [20, 20]), (3, []), (4, [99, 30, 10])],
                                "row_idx long, values array<bigint>")
-    got = sorted(r.row_idx for r in M.rows_matching_all_sets(df, [[5, 1], [6, 3]]).collect())
-    assert got == [0, 1]
+    got = sorted(r.row_idx for r in M.rows_matching_all_sets(df, [[10, 20], [10, 30]]).collect())
+    assert got == [0, 1, 4]
 
 
 def test_drop_constant_rows_keeps_mixed_rows(spark):
-    df = spark.createDataFrame([(0, [2, 2, 3]), (1, [3, 3, 3]), (2, [4]), (3, [])], "row_idx long, values array<bigint>")
+    df = spark.createDataFrame([(0, [-1, -1, 40]), (1, [40, 40]), (2, [0]), (3, [])], "row_idx long, values array<bigint>")
     assert [r.row_idx for r in M.drop_constant_rows(df).collect()] == [0]
 
 
 def test_unique_rows_lexicographic(spark):
-    rows = [[2, 1, 1], [2, 0, 0], [2, 3, 0], [2, 1, 1], [2, 0, 0], [2, 0]]
+    rows = [[12, -4], [7], [12, -4, 0], [-30, 99], [7], [12, -4]]
     df = spark.createDataFrame([(r,) for r in rows], "values array<bigint>")
-    assert [r.values for r in M.unique_rows(df).collect()] == [[2, 0], [2, 0, 0], [2, 1, 1], [2, 3, 0]]
+    assert [r.values for r in M.unique_rows(df).collect()] == [[-30, 99], [7], [12, -4], [12, -4, 0]]
 
 
 def test_diagonal_product_skips_zeros_and_short_rows(spark):
-    rows = [(1, 0, [1, 0, 1]), (1, 1, [2, 0, 2]), (1, 2, [3, 0, 3]), (1, 3, [4, 4, 4]),
-            (2, 0, [0, 5]), (2, 1, [7, 0])]
+    # Matrix 1 is taller than wide and has a zero on its diagonal; matrix 2 has nothing else there.
+    rows = [(1, 0, [-6, 9]), (1, 1, [9, 7]), (1, 2, [9, 9]), (2, 0, [0, 11]), (2, 1, [11, 0]), (3, 0, [5, 1, 1]),
+            (3, 1, [1, 0, 1]), (3, 2, [1, 1, 8])]
     df = spark.createDataFrame(rows, "matrix_id long, row_idx long, values array<bigint>")
     got = {r.matrix_id: r.product for r in M.diagonal_product(df, block_size=2).collect()}
-    assert got == {1: 3, 2: 1}
+    assert got == {1: -42, 2: 1, 3: 40}
 
 
 def test_cartesian_product_keeps_duplicates(spark):
-    a = spark.createDataFrame([(15,), (18,), (21,)], "a long")
-    b = spark.createDataFrame([(42,), (54,), (66,), (66,)], "b long")
-    assert M.cartesian_product(a, b).count() == 12
+    a = spark.createDataFrame([(1,), (1,)], "a long")
+    b = spark.createDataFrame([(8,), (9,), (9,)], "b long")
+    assert sorted(map(tuple, M.cartesian_product(a, b).collect())) == [(1, 8)] * 2 + [(1, 9)] * 4
 
 
 def test_pairwise_distance_nulls_and_lengths(spark):
@@ -59,23 +61,40 @@ def test_pairwise_distance_nulls_and_lengths(spark):
 
 
 def test_series_worked_examples(spark):
-    df = _series(spark, {1: [6, 2, 0, 3, 0, 0, 5, 7, 0], 2: [2, 2, 2, 3, 3, 3, 5], 3: [0], 4: [8, 8, 1, 8]})
+    df = _series(spark, {1: [0, -9, 0, 0, 14, 50], 2: [70, 70, -2, 70], 3: [0], 4: [4, 9, 9, 5]})
     after = {r.series_id: r.max_after_zero for r in S.max_after_zero(df).collect()}
-    assert after == {1: 5, 2: None, 3: None, 4: None}
+    assert after == {1: 14, 2: None, 3: None, 4: None}
     runs = S.run_length_encode(df).where("series_id = 2").orderBy("run_idx").collect()
-    assert [(r.value, r.length, r.start_pos) for r in runs] == [(2, 3, 0), (3, 3, 3), (5, 1, 6)]
+    assert [(r.value, r.length, r.start_pos) for r in runs] == [(70, 2, 0), (-2, 1, 2), (70, 1, 3)]
     first = S.replace_first_max(df).where("series_id = 4").orderBy("pos").collect()
-    assert [(r.value, r.replaced) for r in first] == [(0, True), (8, False), (1, False), (8, False)]
+    assert [(r.value, r.replaced) for r in first] == [(4, False), (0, True), (9, False), (5, False)]
     neg = S.negate_between(df.where("series_id = 4"), 3, 8).orderBy("pos").collect()
-    assert [r.value for r in neg] == [8, 8, 1, 8]
+    assert [r.value for r in neg] == [-4, 9, 9, -5]
 
 
 def test_multiset_equal(spark):
-    a = spark.createDataFrame([(1, 1), (1, 2), (1, 2), (1, 4), (2, 1)], "series_id long, value long")
-    b = spark.createDataFrame([(1, 4), (1, 2), (1, 1), (1, 2), (2, 1), (2, 1)], "series_id long, value long")
+    a = spark.createDataFrame([(1, 33), (1, -5), (1, 33), (2, 0)], "series_id long, value long")
+    b = spark.createDataFrame([(1, -5), (1, 33), (1, 33), (2, 0), (2, 0)], "series_id long, value long")
     assert {r.series_id: r.equal for r in S.multiset_equal(a, b).collect()} == {1: True, 2: False}
 
 
+def test_percentiles_with_infinities_do_not_depend_on_the_fetch_limit(spark):
+    rng = random.Random(3)
+    values = [rng.gauss(0, 5) for _ in range(400)] + [float("inf")] * 30 + [float("-inf")] * 20
+    df = spark.createDataFrame([(v,) for v in [*values, None]], "v double")
+    ordered = sorted(values)
+    places = [0.0, 0.25, 0.5, 1.0]
+    for limit in (50, 20_000):
+        got = exact_quantiles(df, "v", places, max_collect=limit)
+        for p, value in zip(places, got, strict=True):
+            place = p * (len(ordered) - 1)
+            low, high = ordered[int(place)], ordered[min(int(place) + 1, len(ordered) - 1)]
+            assert value == low or abs(value - (low + (place % 1) * (high - low))) < 1e-9
+        first = first_percentile_above(df, "v", 4.0, max_collect=limit).first()
+        assert first.value > 4.0 >= exact_quantiles(df, "v", [(first.percentile - 1) / 100])[0]
+    assert tuple(first_percentile_above(df.where("v < 0"), "v", 4.0).first()) == (None, None)
+
+
 def _python_runs(vals):
     runs = []
     for i, v in enumerate(vals):
