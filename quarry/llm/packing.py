@@ -20,8 +20,11 @@ SEPARATOR = np.uint32(0).tobytes()
 # Pieces packed together by one task; more pieces make more groups, each short of the optimum
 # by a few sequences at most.
 GROUP_PIECES = 25_000
-# Distinct words whose ids a worker remembers before it starts afresh (about 100 MB).
-REMEMBERED_WORDS = 500_000
+# Distinct words whose ids a worker remembers before it starts afresh (about 160 MB), and their
+# longest length: longer words seldom return.
+REMEMBERED_WORDS, REMEMBERED_CHARS = 800_000, 10
+# Texts that are split into words at once.
+TEXTS = 200
 
 
 class WordIds(dict):
@@ -38,7 +41,7 @@ class WordIds(dict):
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
 
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text and the separator."""
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
         if len(self) > REMEMBERED_WORDS:
@@ -53,7 +56,11 @@ class WordIds(dict):
             self[word] = np.array(found.ids, "<u4").tobytes()
         for word, (stem, mark) in parts.items():
             self[word] = self[stem] + self[mark]
-        return (b"".join(map(self.__getitem__, words)) + SEPARATOR for words in split)
+        encoded = [b"".join(map(self.__getitem__, words)) + SEPARATOR for words in split]
+        for word in {*fresh, *new}:
+            if len(word) > REMEMBERED_CHARS:
+                del self[word]
+        return encoded
 
 
 @cache
@@ -72,7 +79,8 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = SEQU
         words = word_ids(tokenizer_file)
         for batch in batches:
             out = []
-            for doc_id, ids in zip(batch.doc_id, words.encode(batch.text), strict=True):
+            encoded = (ids for i in range(0, len(batch), TEXTS) for ids in words.encode(batch.text[i : i + TEXTS]))
+            for doc_id, ids in zip(batch.doc_id, encoded, strict=True):
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start : start + 4 * capacity]
                     out.append((doc_id, piece, start // 4, len(part) // 4, crc32(part)))
