@@ -22,12 +22,12 @@ SEPARATOR = np.uint32(0).tobytes()
 GROUP_PIECES = 25_000
 # Distinct words whose ids a worker remembers before it starts afresh (about 160 MB), and their
 # longest length: longer words seldom return.
-REMEMBERED_WORDS, REMEMBERED_CHARS = 800_000, 10
+REMEMBERED_WORDS, REMEMBERED_CHARS = 800_000, 12
 # Texts that are split into words at once.
 TEXTS = 200
 
 
-class WordIds(dict):
+class WordIds:
     """Token ids of space-separated words as little-endian bytes, tokenised on first sight.
 
     A tokenizer that drops white space and splits on it encodes a text as the sequence of its
@@ -35,7 +35,7 @@ class WordIds(dict):
     """
 
     def __init__(self, tokenizer_file: str):
-        super().__init__()
+        self.known: dict[str, bytes] = {}
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
@@ -44,22 +44,22 @@ class WordIds(dict):
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text and the separator."""
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        fresh = set().union(*split).difference(self)
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        fresh = set().union(*split).difference(self.known)
         # Letters and the mark behind them are tokens of their own, and case is folded.
         parts = {word: (stem.lower() if stem.isascii() else stem, word[-1:]) for word in fresh
                  if (stem := word[:-1]).isalpha() and word[-1] in ".,;:!?"}
         parts |= {word: (word.lower(), "") for word in fresh if word.isascii() and word.isalpha()}
-        new = list({part for word in fresh for part in parts.get(word, (word,))}.difference(self))
+        new = list({part for word in fresh for part in parts.get(word, (word,))}.difference(self.known))
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self[word] = np.array(found.ids, "<u4").tobytes()
+            self.known[word] = np.array(found.ids, "<u4").tobytes()
         for word, (stem, mark) in parts.items():
-            self[word] = self[stem] + self[mark]
-        encoded = [b"".join(map(self.__getitem__, words)) + SEPARATOR for words in split]
+            self.known[word] = self.known[stem] + self.known[mark]
+        encoded = [b"".join(map(self.known.__getitem__, words)) + SEPARATOR for words in split]
         for word in {*fresh, *new}:
             if len(word) > REMEMBERED_CHARS:
-                del self[word]
+                del self.known[word]
         return encoded
 
 
