@@ -1,7 +1,7 @@
 """Distribution of one numeric column against a threshold.
 
 Percentiles are exact with linear interpolation (the value at 0-based fractional position
-``q * (n - 1)`` of the sorted values), from Spark's ``percentile`` aggregate.
+``q * (n - 1)`` of the sorted values), found by distributed selection.
 """
 
 from __future__ import annotations
