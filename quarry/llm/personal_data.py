@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.text import BROADCAST_IDS, written
+from quarry.llm.text import written
 from quarry.tables import read_table
 
 # Each pattern starts only where a run of its characters starts, or where the last match ended,
@@ -77,10 +77,8 @@ def revealing_terms(documents: DataFrame, places: DataFrame) -> DataFrame:
     # A pair that has one context only, in whatever number of copies, drops out before the counts.
     joint = written(near.groupBy("value", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("doc_id").alias("both"))
                     .where(F.col("contexts") >= LEAST_CONTEXTS), "joint_terms")
-    terms = written(joint.select("term").distinct(), "terms")
-    chosen = F.broadcast(terms) if terms.count() <= BROADCAST_IDS // 4 else terms
-    spread = (documents.select(F.explode(_words(F.col("text"))).alias("term")).join(chosen, "term")
-              .groupBy("term").agg(F.count("*").alias("with_term")))
+    # Every word is counted before the join, so a frequent term meets the pairs as one row.
+    spread = documents.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
     values = places.groupBy("value").agg(F.count_distinct("doc_id").alias("with_value"))
     total = F.lit(float(max(1, documents.count())))
     information = -F.log(F.col("with_value") / total)
