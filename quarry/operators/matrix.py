@@ -35,27 +35,25 @@ def diagonal_product(df: DataFrame, key: str = "matrix_id", row_idx: str = "row_
     than ``block_size`` factors.
     """
     diag = F.get(F.col(values), F.col(row_idx).cast("int"))
-    factors = df.select(key, F.floor(F.col(row_idx) / F.lit(block_size)).alias("__blk"), diag.cast("bigint").alias("__d"))
-    nonzero = factors.where(F.col("__d").isNotNull() & (F.col("__d") != 0))
+    factors = df.select(key, F.floor(F.col(row_idx) / F.lit(block_size)).alias("__blk"), F.when(diag != 0, diag.cast("bigint")).alias("__d"))
 
     def fold(col: str):
         return F.aggregate(F.collect_list(col), F.lit(1).cast("bigint"), lambda acc, x: acc * x)
 
-    per_block = nonzero.groupBy(key, "__blk").agg(fold("__d").alias("__p"))
-    per_matrix = per_block.groupBy(key).agg(fold("__p").alias("product"))
-    every = df.select(key).distinct()
-    return every.join(per_matrix, key, "left").select(key, F.coalesce("product", F.lit(1).cast("bigint")).alias("product"))
+    # Null factors are not collected, and a group without factors folds to 1.
+    per_block = factors.groupBy(key, "__blk").agg(fold("__d").alias("__p"))
+    return per_block.groupBy(key).agg(fold("__p").alias("product"))
 
 
 def cartesian_product(*lists: DataFrame) -> DataFrame:
     """Every combination of one row from each frame, duplicates kept.
 
-    The output has the product of the input sizes by definition; all but the first frame are
-    broadcast, so callers must pass small lists after the first.
+    The output has the product of the input sizes by definition.  Spark broadcasts a frame
+    only when its size is below the broadcast threshold.
     """
     out = lists[0]
     for other in lists[1:]:
-        out = out.crossJoin(F.broadcast(other))
+        out = out.crossJoin(other)
     return out
 
 
@@ -73,8 +71,8 @@ def euclidean_distance(a: str, b: str):
 def pairwise_distances(x: DataFrame, y: DataFrame, id_col: str, vec_col: str) -> DataFrame:
     """Euclidean distance for every (x, y) pair: ``(x_id, y_id, distance)``.
 
-    The output is |x| * |y| rows by definition.  ``y`` is broadcast; the caller bounds it.
+    The output is |x| * |y| rows by definition.
     """
     xs = x.select(F.col(id_col).alias("x_id"), F.col(vec_col).cast("array<double>").alias("__xv"))
     ys = y.select(F.col(id_col).alias("y_id"), F.col(vec_col).cast("array<double>").alias("__yv"))
-    return xs.crossJoin(F.broadcast(ys)).select("x_id", "y_id", euclidean_distance("__xv", "__yv").alias("distance"))
+    return xs.crossJoin(ys).select("x_id", "y_id", euclidean_distance("__xv", "__yv").alias("distance"))

@@ -89,11 +89,9 @@ def married_share(df: DataFrame) -> DataFrame:
 
 def max_hours(df: DataFrame) -> DataFrame:
     """Longest week, how many work it and their high-earner share (one row, all null if no hours)."""
-    longest = df.agg(F.max("hours_per_week")).scalar()
-    at_max = df.where(F.col("hours_per_week") == longest)
-    out = at_max.agg(F.max("hours_per_week").alias("max_hours"), F.count(F.lit(1)).alias("n"),
-                     conditional_share(_is_high()).alias("share"))
-    return out.select("max_hours", F.when(F.col("max_hours").isNotNull(), F.col("n")).alias("n"), "share")
+    weeks = (df.where(F.col("hours_per_week").isNotNull()).groupBy(F.col("hours_per_week").alias("max_hours"))
+             .agg(F.count(F.lit(1)).alias("n"), conditional_share(_is_high()).alias("share")))
+    return weeks.agg(F.max(F.struct("max_hours", "n", "share")).alias("longest")).select("longest.*")
 
 
 def hours_by_country(df: DataFrame) -> DataFrame:

@@ -33,8 +33,7 @@ def clean_people(people: DataFrame, countries: DataFrame, min_worth: int = MIN_W
     kept = (people.withColumn("__amount", amount)
             .where((F.col("__amount") > min_worth) & F.col("age").isNotNull())
             .withColumn("nationality", recode_else_keep("nationality", NATIONALITY_ALIASES)))
-    # The country list is a bounded lookup table (one row per country).
-    return kept.join(F.broadcast(listed.distinct()), "nationality", "left_semi").select(
+    return kept.join(listed, "nationality", "left_semi").select(
         "rank", "name", F.col("__amount").cast("string").alias("net_worth"), "bday", "age", "nationality")
 
 

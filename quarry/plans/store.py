@@ -173,12 +173,13 @@ def top_hours_by_city_class(renter: DataFrame, rental: DataFrame, inventory: Dat
                             film_category: DataFrame, category: DataFrame) -> DataFrame:
     """Per city class, the film category with the most whole rental hours.
 
-    Renters are classified first, so only rentals of classified cities reach the aggregate;
-    hours are summed per (class, copy) before the copy, film and category joins.
+    Hours are summed per (renter, copy) before any join, so the rentals of a very busy renter
+    never meet in one task, and per (class, copy) before the copy, film and category joins.
     """
     classed = renter.select("customer_id", city_class().alias("city_category")).where(
         F.col("city_category").isNotNull())
     per_copy = (rental_hours(rental.select("customer_id", "inventory_id", "rental_date", "return_date"))
+                .groupBy("customer_id", "inventory_id").agg(F.sum("hours").alias("hours"))
                 .join(classed, "customer_id")
                 .groupBy("city_category", "inventory_id").agg(F.sum("hours").alias("hours")))
     listed = film_category.select("film_id", "category_id").join(_categories(category), "category_id", "left")
@@ -318,16 +319,23 @@ GROUP BY c.city
 
 
 def hours_quantiles_approx(rental: DataFrame, inventory: DataFrame, film_category: DataFrame,
-                           category: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Exact count and approximate median / 90th percentile of whole rental hours per category."""
+                           category: DataFrame) -> DataFrame:
+    """Count, median and 90th percentile of whole rental hours per category.
+
+    Rentals are counted per (copy, hours) before the joins and per (category, hours) after them;
+    running counts over the few distinct hours then give the smallest value that reaches each rank.
+    """
     returned = rental_hours(rental.where(F.col("return_date").isNotNull()).select(
-        "inventory_id", "rental_date", "return_date"))
+        "inventory_id", "rental_date", "return_date")).groupBy("inventory_id", "hours").agg(F.count(F.lit(1)).alias("n"))
     listed = film_category.select("film_id", "category_id").join(_categories(category), "category_id", "left")
     labelled = (returned.join(inventory.select("inventory_id", "film_id"), "inventory_id")
-                .join(listed, "film_id", "left"))
-    q = F.percentile_approx("hours", [0.5, 0.9], accuracy)
-    return labelled.groupBy("category").agg(F.count(F.lit(1)).alias("n"), q.alias("__q")).select(
-        "category", "n", F.col("__q")[0].cast("bigint").alias("p50"), F.col("__q")[1].cast("bigint").alias("p90"))
+                .join(listed, "film_id", "left").groupBy("category", "hours").agg(F.sum("n").alias("n")))
+    known = F.when(F.col("hours").isNotNull(), F.col("n"))
+    in_category = Window.partitionBy("category")
+    ranked = labelled.select("category", "hours", "n", F.sum(known).over(in_category).alias("known"),
+                             F.sum(known).over(in_category.orderBy("hours")).alias("reached"))
+    at = lambda percent: F.min(F.when(100 * F.col("reached") >= percent * F.col("known"), F.col("hours"))).cast("bigint")
+    return ranked.groupBy("category").agg(F.sum("n").alias("n"), at(50).alias("p50"), at(90).alias("p90"))
 
 
 def monthly_category_revenue(rental: DataFrame, inventory: DataFrame, film: DataFrame, film_category: DataFrame,
