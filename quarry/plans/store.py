@@ -607,16 +607,20 @@ def prefix_max_before(df: DataFrame, order: str, value: str, block_size: int = 1
 
     A single running maximum over a whole table would need one task to see every row.
     Instead rows are cut into blocks of ``block_size`` consecutive ``order`` values: each
-    block's maximum is prefix-maxed over the (few) blocks, and the running maximum inside a
-    block only spans that block.
+    block's maximum is prefix-maxed over the blocks, and the running maximum inside a block
+    only spans that block.  Sparse values can make many blocks; these are cut into blocks again.
     """
     blocked = df.withColumn("__blk", F.floor(F.col(order) / F.lit(block_size)))
     per_block = blocked.groupBy("__blk").agg(F.max(value).alias("__bmax"))
-    earlier_blocks = Window.orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_block.select("__blk", F.max("__bmax").over(earlier_blocks).alias("__carry"))
+    low, high = df.agg(F.min(order), F.max(order)).first()
+    if low is not None and high - low > block_size * block_size:
+        carried = prefix_max_before(per_block.withColumnRenamed("__blk", "__key"), "__key", "__bmax", block_size,
+                                    "__above").select(F.col("__key").alias("__blk"), F.col("__above").alias("__carry"))
+    else:
+        earlier_blocks = Window.orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
+        carried = per_block.select("__blk", F.max("__bmax").over(earlier_blocks).alias("__carry"))
     inside = Window.partitionBy("__blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = blocked.withColumn("__local", F.max(value).over(inside))
-    # carried holds one row per block, a size bounded by the table's key range / block_size.
     return local.join(carried, "__blk", "left").withColumn(
         name, F.greatest(F.col("__local"), F.col("__carry"))).drop("__blk", "__local", "__carry")
 

@@ -10,6 +10,7 @@ from quarry.operators.relational import (
     filter_groups, keep_group_max, latest_by_key, split_null_keys, top_n_with_ties, upsert_by_key, value_counts,
 )
 from quarry.operators.stats import exact_quantiles, first_percentile_above, grouped_describe, threshold_summary
+from quarry.plans.store import prefix_max_before
 
 
 def _series(spark, values_by_id):
@@ -233,3 +234,10 @@ def test_ordinal_among_flagged_positions_across_blocks(spark):
     flagged = spark.createDataFrame([(1, p) for p in (0, 3, 4, 9, 10, 17)] + [(2, 5)], "series_id long, pos long")
     got = {(r.series_id, r.pos): r.ordinal for r in S.ordinal_among(flagged, block_size=4).collect()}
     assert got == {(1, 0): 0, (1, 3): 1, (1, 4): 2, (1, 9): 3, (1, 10): 4, (1, 17): 5, (2, 5): 0}
+
+
+def test_prior_maximum_with_sparse_order_values(spark):
+    rows = [(i * i * 37, (i * 7919) % 101) for i in range(60)]
+    got = prefix_max_before(spark.createDataFrame(rows, "id long, v int"), "id", "v", block_size=4).collect()
+    best = {rows[i][0]: max((v for _, v in rows[:i]), default=None) for i in range(len(rows))}
+    assert {r.id: r.prior_max for r in got} == best and len(got) == len(rows)
