@@ -9,36 +9,45 @@ from quarry.llm.text import written
 from quarry.tables import read_table
 
 LEADING_TOKENS = 3
-LEAST_TOKENS = 5
 OPEN_SPANS = 4
+SPACE = r"(?U)\s+"
 # A whole token that holds a digit; anchored at its start, so long tokens cost one pass.
 VARIABLE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+# Numbers are open only in lines of so many tokens.
+LEAST_TOKENS = 5
 
 
 def _leaves(lines: DataFrame) -> DataFrame:
-    """``lines`` with their leaves in the tree: four hashes, each with one span of tokens left open."""
+    """Lines that are not blank with their leaves in the tree.
+
+    A leaf is the hash of a whole line, or one of four that each leave one span of tokens open.
+    """
     text = F.col("text")
-    fixed = F.when(text.rlike("[0-9]"), F.regexp_replace(text, VARIABLE, "*")).otherwise(text)
-    counted = lines.select("doc_id", "line", F.trim(fixed).alias("tokens")).withColumn(
-        "n", F.length("tokens") - F.length(F.replace("tokens", F.lit(" "), F.lit(""))) + 1)
-    width = F.floor(F.greatest(F.col("n") - LEADING_TOKENS, F.lit(0)) / OPEN_SPANS).cast("int")
+    tokens = lines.select("doc_id", "line", "text", F.trim(F.regexp_replace(text, SPACE, " ")).alias("tokens")).where("tokens != ''")
+    opened = tokens.withColumn("fixed", F.when(F.col("tokens").rlike("[0-9]"), F.regexp_replace("tokens", VARIABLE, "0")))
+    count = lambda column, part: F.length(column) - F.length(F.replace(column, F.lit(part), F.lit("")))
+    data = F.col("fixed").isNotNull() & (count("tokens", " ") + 1 < LEAST_TOKENS)
+    counted = opened.select("doc_id", "line", "text", data.alias("data"), F.coalesce("fixed", "tokens").alias("tokens"),
+                            (count("tokens", " ") + 1).alias("n"))
+    width = F.floor((F.col("n") - LEADING_TOKENS) / OPEN_SPANS).cast("int")
     leaves = []
     for i in range(OPEN_SPANS):
         before = LEADING_TOKENS + i * width
         after = F.col("n") - before - width if i < OPEN_SPANS - 1 else F.lit(0)
         leaves.append(F.xxhash64("n", F.lit(i), F.call_function("substring_index", "tokens", F.lit(" "), before),
                                  F.call_function("substring_index", "tokens", F.lit(" "), -after)))
-    return counted.where(F.col("n") >= LEAST_TOKENS).select("doc_id", "line", F.array(*leaves).alias("leaves"))
+    return counted.select("doc_id", "line", F.when(F.col("data"), F.array(F.xxhash64(F.trim(text))))
+                          .when(width < 1, F.array(F.xxhash64("tokens"))).otherwise(F.array(*leaves)).alias("leaves"))
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """(``doc_id``, ``repeated``): 0-based numbers of lines whose template an earlier document has.
 
     A line's path in the tree is its token count, its first three tokens and then its other
-    tokens with one quarter of them open; tokens with digits are open everywhere.  Two lines
-    share a template if they share a path, so they may differ in numbers and in one span.  The
-    document with the smallest id keeps the line.  Lines of fewer than five tokens are never
-    repeated.
+    tokens with one quarter of them open.  Two lines share a template if they share a path, so
+    they may differ in one span, and in numbers if they have five tokens.  Lines of fewer than seven
+    tokens, such as those of scripts without spaces, have no open span.  The document with the
+    smallest id keeps the line.
     """
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     leaves = written(_leaves(lines), "line_leaves")
@@ -60,7 +69,7 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("repeated", i)), "\n")
     return (documents.join(dropped, F.col("doc_id") == F.col("__doc_id"), "left")
             .withColumn("text", F.when(F.col("repeated").isNull(), F.col("text")).otherwise(kept))
-            .where(F.col("repeated").isNull() | F.col("text").rlike(r"\S"))
+            .where(F.col("repeated").isNull() | F.col("text").rlike(r"(?U)\S"))
             .select(*documents.columns))
 
 

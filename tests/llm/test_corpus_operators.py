@@ -96,11 +96,18 @@ def test_repeated_lines_stay_in_the_first_document(spark):
     got = {r.doc_id: r.text for r in line_templates.drop_repeated_lines(table(spark, texts)).collect()}
     want = dict(enumerate(texts))
     want[1], want[4] = "start of this one text", "kept line of five words"
-    del want[3]
+    del want[3], want[6]
     assert got == want
     assert line_templates.drop_repeated_lines(table(spark, texts)).columns == ["doc_id", "text", "length"]
 
 
+def test_short_tabbed_and_unspaced_lines_recur_too(spark):
+    shared = ["All rights reserved.", "Home\tNews\tSports\tWeather\tContact\tAbout\tLogin", "版权所有请勿转载", "Page 3"]
+    texts = ["\n".join([*shared, "first"]), "\n \n".join([*shared, "second"]), "Page 4"]
+    got = {r.doc_id: r.text.split() for r in line_templates.drop_repeated_lines(table(spark, texts)).collect()}
+    assert got == {0: texts[0].split(), 1: ["second"], 2: ["Page", "4"]}
+
+
 def test_packing_places_every_token(spark):
     from tokenizers import Tokenizer
 
