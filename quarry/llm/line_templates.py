@@ -13,8 +13,10 @@ OPEN_SPANS = 4
 SPACE = r"(?U)\s+"
 # A whole token that holds a digit; anchored at its start, so long tokens cost one pass.
 VARIABLE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
-# Numbers are open only in lines of so many tokens.
-LEAST_TOKENS = 5
+# A whole token that holds a letter and, once tokens with digits are open, no digit.
+WORD = r"(?<!\S)[^\s\p{L}]*+\p{L}\S*+"
+# Numbers are open only in lines with so many words, and so many words to each number: the rest is data.
+LEAST_WORDS, WORDS_PER_NUMBER = 5, 2
 
 
 def _leaves(lines: DataFrame) -> DataFrame:
@@ -24,9 +26,11 @@ def _leaves(lines: DataFrame) -> DataFrame:
     """
     text = F.col("text")
     tokens = lines.select("doc_id", "line", "text", F.trim(F.regexp_replace(text, SPACE, " ")).alias("tokens")).where("tokens != ''")
+    # Every token with a digit becomes "0", so that each "0" stands for one of them.
     opened = tokens.withColumn("fixed", F.when(F.col("tokens").rlike("[0-9]"), F.regexp_replace("tokens", VARIABLE, "0")))
     count = lambda column, part: F.length(column) - F.length(F.replace(column, F.lit(part), F.lit("")))
-    data = F.col("fixed").isNotNull() & (count("tokens", " ") + 1 < LEAST_TOKENS)
+    numbers, words = count("fixed", "0"), F.regexp_count("fixed", F.lit(WORD))
+    data = F.col("fixed").isNotNull() & (words < F.greatest(F.lit(LEAST_WORDS), WORDS_PER_NUMBER * numbers))
     counted = opened.select("doc_id", "line", "text", data.alias("data"), F.coalesce("fixed", "tokens").alias("tokens"),
                             (count("tokens", " ") + 1).alias("n"))
     width = F.floor((F.col("n") - LEADING_TOKENS) / OPEN_SPANS).cast("int")
@@ -45,7 +49,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 
     A line's path in the tree is its token count, its first three tokens and then its other
     tokens with one quarter of them open.  Two lines share a template if they share a path, so
-    they may differ in one span, and in numbers if they have five tokens.  Lines of fewer than seven
+    they may differ in one span, and in numbers too where these stand among enough words.  Rows
+    of numbers are data: only their exact text makes them equal.  Lines of fewer than seven
     tokens, such as those of scripts without spaces, have no open span.  The document with the
     smallest id keeps the line.
     """

@@ -108,6 +108,12 @@ def test_short_tabbed_and_unspaced_lines_recur_too(spark):
     assert got == {0: texts[0].split(), 1: ["second"], 2: ["Page", "4"]}
 
 
+def test_rows_of_different_numbers_are_kept(spark):
+    texts = ["12 40 7 3 19\n5 | 6 | 7 | 8", "8 1 95 22 60\n6 | 6 | 7 | 9", "Berlin 8 1 95 22 60 4 4", "Berlin 8 1 95 22 61 4 4", "8 1 95 22 60\nown"]
+    got = {r.doc_id: r.text for r in line_templates.drop_repeated_lines(table(spark, texts)).collect()}
+    assert got == {**dict(enumerate(texts)), 4: "own"}
+
+
 def test_packing_places_every_token(spark):
     from tokenizers import Tokenizer
 
