@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from functools import cache
+from unicodedata import normalize
 from zlib import crc32
 
 import numpy as np
@@ -23,6 +24,7 @@ GROUP_PIECES = 25_000
 # Distinct words whose ids a worker remembers before it starts afresh (about 160 MB), and their
 # longest length: longer words seldom return.
 REMEMBERED_WORDS, REMEMBERED_CHARS = 800_000, 12
+MARKS = frozenset(".,;:!?")
 # Texts that are split into words at once.
 TEXTS = 200
 
@@ -47,9 +49,11 @@ class WordIds:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         fresh = set().union(*split).difference(self.known)
-        # Letters and the mark behind them are tokens of their own, and case is folded.
+        # Letters and the mark behind them are tokens of their own, and case is folded.  A letter that
+        # normalising turns into a letter and a combining mark would leave that mark to the punctuation.
         parts = {word: (stem.lower() if stem.isascii() else stem, word[-1:]) for word in fresh
-                 if (stem := word[:-1]).isalpha() and word[-1] in ".,;:!?"}
+                 if word[-1:] in MARKS and (stem := word[:-1]).isalpha()
+                 and (stem.isascii() or normalize("NFC", stem).lower().isalpha())}
         parts |= {word: (word.lower(), "") for word in fresh if word.isascii() and word.isalpha()}
         new = list({part for word in fresh for part in parts.get(word, (word,))}.difference(self.known))
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):

@@ -7,6 +7,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -136,6 +137,15 @@ def test_packing_places_every_token(spark):
     assert len(places) <= 1.02 * sum(lengths.values()) / 256 + 1
 
 
+def test_words_before_a_mark_have_the_ids_of_the_whole_text():
+    from tokenizers import Tokenizer
+
+    texts = ["AL\u0130. al\u0130, END.", "\u09b9\u09af\u09bc, \u09b9\u09df, \u0939\u0958!", "\u00c9t\u00e9? e\u0301. Word: ."]
+    tokenizer = Tokenizer.from_file(packing.default_tokenizer())
+    whole = [np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4").tobytes() for text in texts]
+    assert packing.WordIds(packing.default_tokenizer()).encode(texts) == whole
+
+
 def test_best_fit_takes_the_tightest_bin():
     tree = packing.OpenBins(100)
     rooms = [5, 17, 17, 64, 100]
