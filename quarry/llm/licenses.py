@@ -39,6 +39,22 @@ def shingles(text: str | None) -> np.ndarray:
     return mixed(hashes[:-1] * MIX + hashes[1:]) if len(hashes) > 1 else mixed(hashes)
 
 
+def _complete(found: np.ndarray, wanted: np.ndarray, low: int, high: int) -> list[tuple[int, int, int]]:
+    """(first, last, distinct shingles) of each place in ``found[low:high]`` that holds a template.
+
+    A place ends where the template's shingles are first complete; both sides of it are searched
+    again.
+    """
+    at = np.flatnonzero(np.isin(found[low:high], wanted)) + low
+    kinds, firsts = np.unique(found[at], return_index=True)
+    if len(kinds) / len(wanted) < CONTAINMENT:
+        return []
+    end = int(firsts.max())
+    begin = end - int(np.unique(found[at[end::-1]], return_index=True)[1].max())
+    first, last = int(at[begin]), int(at[end])
+    return [*_complete(found, wanted, low, first), (first, last, len(kinds)), *_complete(found, wanted, last + 1, high)]
+
+
 class Templates:
     """Templates grouped by length, with the bands that their windows are looked up in."""
 
@@ -64,11 +80,8 @@ class Templates:
             for name, wanted, bands in zip(group["names"], group["sets"], group["bands"], strict=True):
                 end = -1
                 for start in starts[(low == bands[:, None]).any(axis=0)].tolist():
-                    places = np.flatnonzero(np.isin(found[start : start + 2 * width], wanted)) + start
-                    share = len(np.unique(found[places])) / len(wanted)
-                    if share >= CONTAINMENT and places[0] > end:
-                        end = int(places[-1])
-                        out.append((name, int(places[0]), end - int(places[0]) + SHINGLE_WORDS, float(share)))
+                    for first, end, kinds in _complete(found, wanted, max(start, end + 1), start + 2 * width):
+                        out.append((name, first, end - first + SHINGLE_WORDS, kinds / len(wanted)))
         return sorted(out, key=lambda match: (match[1], match[0]))
 
 

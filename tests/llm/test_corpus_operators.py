@@ -229,6 +229,12 @@ def test_license_notices_are_found_inside_longer_texts(spark):
     assert [(r.doc_id, r.license, r.first_word) for r in got] == [(i, "GPL-3.0-only", at) for i, at in ((0, 0), (1, 301), (1, 363), (6, 30_000))]
 
 
+def test_adjoining_notices_are_matches_of_their_own(spark):
+    texts = ["All rights reserved. All rights reserved.", f"{prose(3)} all rights reserved {prose(1)} all rights reserved, all rights reserved"]
+    got = licenses.find_licenses(table(spark, texts), licenses.NOTICES).orderBy("doc_id", "first_word").collect()
+    assert [(r.doc_id, r.first_word, r.n_words) for r in got] == [(0, 0, 3), (0, 3, 3), (1, 3, 3), (1, 7, 3), (1, 10, 3)]
+
+
 def test_archive_records_link_back_to_their_response(spark):
     page = "<html><head><title>A &amp; B</title></head><body><p>One <b>two</b></p><script>no()</script><a href='/x'>three</a></body></html>".encode()
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + page
