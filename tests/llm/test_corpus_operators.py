@@ -229,6 +229,17 @@ def test_license_notices_are_found_inside_longer_texts(spark):
     assert [(r.doc_id, r.license, r.first_word) for r in got] == [(i, "GPL-3.0-only", at) for i, at in ((0, 0), (1, 301), (1, 363), (6, 30_000))]
 
 
+def test_common_license_texts_and_headers_are_told_apart():
+    known = licenses.common_templates()
+    scan = licenses.Templates(known).scan
+    for name, templates in known.items():
+        for text in templates:
+            assert {match[0] for match in scan(f"{prose(77)} {text} {prose(500)}")} == {name}
+    header = licenses.GNU_HEADER.format("Lesser General", "3")
+    texts = [f"This program {header}.", "Except where noted, this work is under a Creative Commons Attribution-ShareAlike 4.0 International License."]
+    assert [[match[0] for match in scan(text)] for text in texts] == [["LGPL-3.0-or-later"], ["CC-BY-SA-4.0"]]
+
+
 def test_adjoining_notices_are_matches_of_their_own(spark):
     texts = ["All rights reserved. All rights reserved.", f"{prose(3)} all rights reserved {prose(1)} all rights reserved, all rights reserved"]
     got = licenses.find_licenses(table(spark, texts), licenses.NOTICES).orderBy("doc_id", "first_word").collect()
