@@ -2,11 +2,11 @@
 
 import pytest
 
-from quarry.plans import apps, census, distribution, dorm, store
+from quarry.plans import apps, census, distribution, dorm, rentals, store
 from tests.oracle import assert_same, data_dir
 
 CASES = []
-for module in (store, census, dorm, apps, distribution):
+for module in (store, rentals, census, dorm, apps, distribution):
     for name, sql in module.REPORT_SQL.items():
         CASES.append((module, name, sql))
 
