@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.columns import classify_first_match, utc_month_start, whole_hours_between
 from quarry.operators.relational import top_n_with_ties, top_row_per_group
-from quarry.streaming.running import running_sums
+from quarry.streaming.running import running_totals
 from quarry.tables import read_tables
 
 MONEY = "decimal(14,2)"
@@ -572,31 +572,18 @@ def stream_category_counts(spark: SparkSession, rentals: DataFrame, inventory: D
     null category and two-category films count in both.
     """
     listed = film_category.select("film_id", "category_id").join(_categories(category), "category_id", "left")
-
-    def by_copy(batch: DataFrame) -> DataFrame:
-        copies = batch.groupBy("inventory_id").agg(F.count(F.lit(1)).alias("n"))
-        return (copies.join(inventory.select("inventory_id", "film_id"), "inventory_id").join(listed, "film_id", "left"))
-
-    result = running_sums(spark, rentals.select("inventory_id"), ["category"], {"rental_count": F.col("n")}, checkpoint,
-                          store, by_copy)
-    return result.select("category", F.col("rental_count").cast("bigint"))
+    copies = inventory.select("inventory_id", "film_id").join(listed, "film_id", "left").select("inventory_id", "category")
+    return running_totals(spark, rentals.select("inventory_id").join(copies, "inventory_id"), ["category"],
+                          {"rental_count": F.count(F.lit(1))}, checkpoint, store)
 
 
 def stream_city_hours(spark: SparkSession, rentals: DataFrame, renter: DataFrame, checkpoint: str,
                       store: str) -> DataFrame:
     """Running rentals, unreturned rentals and whole hours per renter city from a rental stream."""
-
-    def by_renter(batch: DataFrame) -> DataFrame:
-        sums = rental_hours(batch).groupBy("customer_id").agg(
-            F.count(F.lit(1)).alias("rentals"), F.count_if(F.col("return_date").isNull()).alias("unreturned"),
-            F.sum("hours").alias("total_hours"))
-        return sums.join(renter.select("customer_id", "city"), "customer_id")
-
-    measures = {name: F.col(name) for name in ("rentals", "unreturned", "total_hours")}
-    result = running_sums(spark, rentals.select("customer_id", "rental_date", "return_date"), ["city"], measures,
-                          checkpoint, store, by_renter)
-    return result.select("city", F.col("rentals").cast("bigint"), F.col("unreturned").cast("bigint"),
-                         F.col("total_hours").cast("bigint"))
+    rows = rental_hours(rentals.select("customer_id", "rental_date", "return_date")).join(
+        renter.select("customer_id", "city"), "customer_id")
+    totals = {"rentals": F.count(F.lit(1)), "unreturned": F.count_if(F.col("return_date").isNull()), "total_hours": F.sum("hours")}
+    return running_totals(spark, rows, ["city"], totals, checkpoint, store)
 
 
 # --------------------------------------------------------------------------- data-quality reports

@@ -1,45 +1,35 @@
 """Running totals over a stream, published as a result table after every trigger.
 
-Each micro-batch is reduced to per-key sums of its measures and added to the totals kept beside
-the stream's progress, in its checkpoint folder, tagged with the batch id.  Progress and totals
-therefore belong together: a batch repeated after a failure is not counted twice, and a new
-checkpoint reads its source from the start and counts from zero.  Because each batch is an
-ordinary batch query, adaptive execution sizes its shuffle.
+The totals are a streaming aggregation: Spark keeps them in the query's state, beside its
+progress in the checkpoint folder, so a restart neither loses nor repeats a row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quarry.sources.sinks import publish_snapshot, read_snapshot, snapshot_tag
+from quarry.sources.sinks import publish_snapshot, read_snapshot
 
 
-def running_sums(spark: SparkSession, rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Column],
-                 checkpoint: str, store: str, prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame | None:
-    """Keep ``sum(measure)`` per key over everything a streaming ``rows`` has delivered.
+def running_totals(spark: SparkSession, rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column],
+                   checkpoint: str, store: str) -> DataFrame:
+    """Keep the aggregates ``totals`` per key over everything the streaming ``rows`` has delivered.
 
-    Counts are sums of 1, conditional counts sums of 0/1; a sum stays null while all its
-    inputs are null.  ``prepare`` turns each batch into the rows to sum; it is the place to
-    reduce a batch before it joins static tables.  Returns the latest published totals.
+    Every trigger publishes all totals as the next version of ``store``.  A new checkpoint reads
+    its source from the start and counts from zero.  Returns the latest published totals, or an
+    empty table before the first row.
     """
-    names = list(measures)
-    state = f"{checkpoint.rstrip('/')}/totals"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        applied = snapshot_tag(spark, state)
-        if applied is None or applied < batch_id:
-            delta = (prepare(batch) if prepare else batch).groupBy(*keys).agg(*[F.sum(measures[n]).alias(n) for n in names])
-            current = read_snapshot(spark, state)
-            merged = delta if current is None else current.select(*keys, *names).unionByName(delta)
-            publish_snapshot(merged.groupBy(*keys).agg(*[F.sum(n).alias(n) for n in names]), state, tag=batch_id)
-        publish_snapshot(read_snapshot(spark, state), store)
-
-    query = (rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    summed = rows.groupBy(*keys).agg(*[total.alias(name) for name, total in totals.items()])
+
+    def publish(current: DataFrame, batch_id: int) -> None:
+        publish_snapshot(current, store, tag=batch_id)
+
+    query = (summed.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return read_snapshot(spark, store)
+    published = read_snapshot(spark, store)
+    return spark.createDataFrame([], summed.schema) if published is None else published

@@ -12,7 +12,7 @@ from quarry.plans import dorm
 from quarry.sources.files import normalize_csv, read_csv_text, read_csv_typed, read_number_lines, read_partition
 from quarry.sources.sinks import publish_snapshot, read_snapshot, write_json_records, write_quarantine, write_xml
 from quarry.streaming.layers import run_layers
-from quarry.streaming.running import running_sums
+from quarry.streaming.running import running_totals
 from quarry.streaming.upserts import stream_upserts
 
 FIELDS = ["id", "title", "note"]
@@ -68,7 +68,7 @@ def test_a_new_checkpoint_keeps_every_row(spark, tmp_path):
         snap = stream_upserts(spark, src, schema, store, str(tmp_path / f"upserts{batch}"), ["id"], dorm.SEQUENCE,
                               quarantine=str(tmp_path / "rejects"))
         rows = spark.readStream.schema(schema).parquet(src)
-        total = running_sums(spark, rows, ["id"], {"n": F.col("batch_no")}, str(tmp_path / f"sums{batch}"), str(tmp_path / "sums"))
+        total = running_totals(spark, rows, ["id"], {"n": F.sum("batch_no")}, str(tmp_path / f"sums{batch}"), str(tmp_path / "sums"))
         assert [r.name for r in snap.collect()] == [name]
     assert dict(total.collect()) == {1: 3, None: 3}
     assert spark.read.parquet(str(tmp_path / "rejects")).count() == 3
@@ -163,9 +163,9 @@ def test_running_totals_survive_restart(spark, tmp_path):
 
     def run():
         rows = spark.readStream.schema(schema).parquet(src)
-        return running_sums(spark, rows, ["k"], {"s": F.col("v"), "n": F.lit(1).cast("bigint")}, ckpt, store)
+        return running_totals(spark, rows, ["k"], {"s": F.sum("v"), "n": F.count("*")}, ckpt, store)
 
-    run()
+    assert sorted(map(tuple, run().collect())) == [("a", 1, 1), ("b", 2, 1)]
     spark.createDataFrame([("a", 10)], schema).write.mode("append").parquet(src)
     run()
     result = run()
