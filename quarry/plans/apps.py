@@ -8,7 +8,7 @@ developer holds about a tenth of all lines, so per-developer figures are plain a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import null_tokens
@@ -193,3 +193,37 @@ SELECT app_id, count(DISTINCT landing_file) AS files, min(landing_file) AS first
 FROM cleaned WHERE app_id IS NOT NULL GROUP BY app_id HAVING count(DISTINCT landing_file) > 1
 """
 REPORT_SQL["app_relisted_apps"] = APP_RELISTED_APPS_SQL
+
+
+def listing_history(raw: DataFrame) -> DataFrame:
+    """Every version of each app's listing with the time span in which it was valid.
+
+    An app's lines count in file and line order.  A line whose fields equal those of the line
+    before adds nothing; any difference, a return to earlier values included, starts a version
+    that is valid until the next one.  Lines without an app id are left out.
+    """
+    fields = [name for name in LISTING_FIELDS if name != "app_id"]
+    order = Window.partitionBy("app_id").orderBy("landing_file", "line_no")
+    lines = clean_fields(raw).where("app_id is not null").withColumn("fields", F.struct(*fields))
+    # All three windows share one shuffle and one sort.
+    changed = lines.withColumn("before", F.lag("fields").over(order)).where(~F.col("fields").eqNullSafe(F.col("before")))
+    return changed.select("app_id", F.row_number().over(order).alias("version"), "landing_file", "line_no",
+                          F.col("loaded_at").alias("valid_from"), F.lead("loaded_at").over(order).alias("valid_to"), *fields)
+
+
+def app_listing_history(spark: SparkSession, root: str) -> DataFrame:
+    """All versions of each app's listing, to see what it said at any time."""
+    return listing_history(_raw(spark, root))
+
+
+_OTHER_FIELDS = ", ".join(name for name in LISTING_FIELDS if name != "app_id")
+APP_LISTING_HISTORY_SQL = _CLEAN_SQL + f"""
+SELECT app_id, row_number() OVER app AS version, landing_file, line_no, loaded_at AS valid_from,
+       lead(loaded_at) OVER app AS valid_to, {_OTHER_FIELDS}
+FROM (
+  SELECT *, row({_OTHER_FIELDS})::VARCHAR AS line, lag(row({_OTHER_FIELDS})::VARCHAR) OVER app AS before
+  FROM cleaned WHERE app_id IS NOT NULL WINDOW app AS (PARTITION BY app_id ORDER BY landing_file, line_no))
+WHERE before IS NULL OR line <> before
+WINDOW app AS (PARTITION BY app_id ORDER BY landing_file, line_no)
+"""
+REPORT_SQL["app_listing_history"] = APP_LISTING_HISTORY_SQL

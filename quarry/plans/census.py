@@ -6,11 +6,11 @@ aggregation; no report collects rows of a group.  "High earner" means salary exa
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import bin_right_closed
-from quarry.operators.relational import conditional_share, value_counts
+from quarry.operators.relational import conditional_share, filter_groups, value_counts
 from quarry.operators.stats import approx_quartiles, grouped_describe
 from quarry.tables import read_table
 
@@ -129,15 +129,24 @@ def occupation_counts(df: DataFrame) -> DataFrame:
     return value_counts(df, "occupation")
 
 
+def _young_and_busy() -> Column:
+    """Aggregate: mean age of at most 40, and everyone works more than 5 hours (null fails)."""
+    return (F.avg("age") <= 40) & F.bool_and(F.coalesce(F.col("hours_per_week") > 5, F.lit(False)))
+
+
 def filtered_occupations(df: DataFrame) -> DataFrame:
     """Occupations with mean age <= 40 where everyone works more than 5 hours (null fails)."""
     # Group size and both pass conditions come from one aggregate, so no join back is needed.
     known = df.where(F.col("occupation").isNotNull())
-    passing = (F.avg("age") <= 40) & F.bool_and(F.coalesce(F.col("hours_per_week") > 5, F.lit(False)))
-    return known.groupBy("occupation").agg(F.count(F.lit(1)).alias("n"), passing.alias("__pass")).where(
+    return known.groupBy("occupation").agg(F.count(F.lit(1)).alias("n"), _young_and_busy().alias("__pass")).where(
         F.col("__pass")).select("occupation", "n")
 
 
+def filtered_people(df: DataFrame) -> DataFrame:
+    """All people, unchanged, of the occupations that :func:`filtered_occupations` lists."""
+    return filter_groups(df, ["occupation"], _young_and_busy()).select(*df.columns)
+
+
 def age_percentiles_approx(df: DataFrame) -> DataFrame:
     """Exact count and approximate age quartiles per education level."""
     return approx_quartiles(df, ["education"], "age", out_type="int")
@@ -347,3 +356,16 @@ SELECT education, min(education_num) AS education_num, count(*) AS n,
 FROM census_person WHERE education IS NOT NULL GROUP BY education
 """
 REPORT_SQL["census_education_high_share"] = CENSUS_EDUCATION_HIGH_SHARE_SQL
+
+
+def census_filtered_people(spark, root):
+    """Everyone in occupations with a mean age of at most 40 where all work more than 5 hours a week."""
+    return filtered_people(_person(spark, root))
+
+
+CENSUS_FILTERED_PEOPLE_SQL = """
+SELECT * FROM census_person WHERE occupation IN (
+  SELECT occupation FROM census_person GROUP BY occupation
+  HAVING avg(age) <= 40 AND bool_and(coalesce(hours_per_week > 5, false)))
+"""
+REPORT_SQL["census_filtered_people"] = CENSUS_FILTERED_PEOPLE_SQL

@@ -9,6 +9,7 @@ publishes it only once the write has finished, so the version being read is neve
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from quarry.operators.relational import latest_by_key, split_null_keys
 from quarry.session import work_dir
 from quarry.sources.files import read_json_array_files, read_json_records
 from quarry.sources.sinks import read_snapshot, write_json_records, write_xml
-from quarry.streaming.upserts import merge_records
+from quarry.streaming.upserts import merge_records, upsert_counted
 from quarry.tables import read_table
 
 SEQUENCE = ["batch_no", "pos"]
@@ -148,7 +149,11 @@ def load_and_export(spark: SparkSession, rooms_path: str, students_path: str, st
     rooms = merge_into_snapshot(spark, room_loads, f"{store}/rooms", ROOM_COLUMNS, f"{store}/rejected_rooms")
     students = merge_into_snapshot(spark, student_loads, f"{store}/students", STUDENT_COLUMNS,
                                    f"{store}/rejected_students")
-    rooms, students = rooms.select(*ROOM_COLUMNS), students.select(*STUDENT_COLUMNS)
+    return export_reports(spark, rooms.select(*ROOM_COLUMNS), students.select(*STUDENT_COLUMNS), out, fmt)
+
+
+def export_reports(spark: SparkSession, rooms: DataFrame, students: DataFrame, out: str, fmt: str = "json") -> DataFrame:
+    """Write the four room reports anew under ``out``; returns the number of rows of each."""
     counts = []
     for name, report in REPORTS.items():
         result = report(rooms, students)
@@ -160,6 +165,33 @@ def load_and_export(spark: SparkSession, rooms_path: str, students_path: str, st
     return spark.createDataFrame(counts, "report string, row_count bigint")
 
 
+def incremental_load(spark: SparkSession, runs: Iterable[tuple[int, str | None, str | None]], store: str, out: str) -> DataFrame:
+    """Load room and student files run after run, and report what each run changed.
+
+    A run is its number, its room file and its student file, each one JSON array of records or
+    None where no file came.  An id's last record in a file wins and overwrites what earlier runs
+    stored; records without an id are left out.  After each run the four room reports are written
+    anew from all that is stored.  Returns ``run``, ``entity`` (room or student), ``inserted``,
+    ``updated``, ``unchanged`` (ids of the file) and ``stored`` (all ids).  Loading a file again
+    at once inserts and updates nothing.
+    """
+    changes, names = [], ("inserted", "updated", "unchanged", "stored")
+    entities = {"room": (ROOM_RECORD_SCHEMA, ROOM_COLUMNS), "student": (STUDENT_RECORD_SCHEMA, STUDENT_COLUMNS)}
+    for run, *files in runs:
+        stored = []
+        for (entity, (schema, columns)), file in zip(entities.items(), files, strict=True):
+            records = spark.createDataFrame([], schema) if file is None else read_json_array_files(spark, file, schema)
+            if entity == "student":
+                records = records.withColumn("room_id", F.coalesce("room_id", "room"))
+            if file is not None:
+                records = current_records(records, columns)
+            counts = upsert_counted(spark, records.select(*columns), f"{store}/{entity}s", "id")
+            changes.append((run, entity, *map(counts.__getitem__, names)))
+            stored.append(read_snapshot(spark, f"{store}/{entity}s"))
+        export_reports(spark, *stored, out)
+    return spark.createDataFrame(changes, "run int, entity string, " + ", ".join(f"{name} bigint" for name in names))
+
+
 # --------------------------------------------------------------------------- runners
 
 def _current(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:

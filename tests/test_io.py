@@ -259,3 +259,30 @@ def test_declared_table_schemas_match_the_files(spark):
         inferred = spark.read.parquet(table_path(root, name)).schema
         declared = spark.read.schema(ddl).parquet(table_path(root, name)).schema
         assert [(f.name, f.dataType) for f in declared.fields] == [(f.name, f.dataType) for f in inferred.fields], name
+
+
+def test_incremental_load_counts_what_each_run_changed(spark, tmp_path):
+    def file(name, text):
+        _write(str(tmp_path / name), text)
+        return str(tmp_path / name)
+
+    rooms = file("rooms1.json", '[{"id": 1, "name": "Red"}, {"id": 2, "name": "Blue"}, {"id": 1, "name": null}, {"name": "no id"}]')
+    changed = file("rooms2.json", '[{"id": 2, "name": "Blue"}, {"id": 1, "name": "Red"}, {"id": 3, "name": "Red"}]')
+    students = file("students.json", '[{"id": 7, "name": "made up", "room": 3, "sex": "F"}, {"id": 8, "name": "made up", "room": 3, "sex": "M"}]')
+    runs = [(1, rooms, None), (2, changed, students), (3, changed, students), (9, None, None)]
+    found = dorm.incremental_load(spark, runs, str(tmp_path / "store"), str(tmp_path / "out"))
+    assert {tuple(row) for row in found.collect()} == {
+        (1, "room", 2, 0, 0, 2), (1, "student", 0, 0, 0, 0), (2, "room", 1, 1, 1, 3), (2, "student", 2, 0, 0, 2),
+        (3, "room", 0, 0, 3, 3), (3, "student", 0, 0, 2, 2), (9, "room", 0, 0, 0, 3), (9, "student", 0, 0, 0, 2)}
+    assert [r.name for r in spark.read.json(str(tmp_path / "out" / "mixed_rooms.json")).collect()] == ["Red"]
+
+
+def test_profile_of_undeclared_csv_files(spark, tmp_path):
+    from quarry.sources.profile import profile_csv
+    # Made-up lines: a number beyond 64 bits, a date that does not exist, ties, quotes and line breaks.
+    _write(str(tmp_path / "in" / "day=1" / "a.csv"),
+           'id,big,when,bad_date,text,none\n-1,99999999999999999999,2024-02-29T23:59:59Z,2023-02-29T00:00:00Z,"b\nc",\n2,1.5,NULL,,B,null\n')
+    _write(str(tmp_path / "in" / "day=2" / "b.csv"), 'id,big,when,bad_date,text,none\n2,7,null,,"a ""q""",\n2,,,,B,\n3,,,,"b\nc",\n')
+    assert {tuple(row) for row in profile_csv(spark, str(tmp_path / "in")).collect()} == {
+        ("id", "bigint", 5, 0, 3, "2", 3), ("big", "double", 3, 2, 3, "1.5", 1), ("when", "timestamp", 1, 4, 1, "2024-02-29T23:59:59Z", 1),
+        ("bad_date", "string", 1, 4, 1, "2023-02-29T00:00:00Z", 1), ("text", "string", 5, 0, 3, "B", 2), ("none", "string", 0, 5, 0, None, 0)}
