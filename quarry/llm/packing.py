@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterable, Iterator
 from functools import cache
@@ -13,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.text import written
+from quarry.llm.text import byte_alphabet, written
 from quarry.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -21,14 +22,45 @@ SEPARATOR = np.uint32(0).tobytes()
 # Pieces packed together by one task; more pieces make more groups, each short of the optimum
 # by a few sequences at most.
 GROUP_PIECES = 25_000
-# Distinct words whose ids a worker remembers before it starts afresh (about 160 MB), and their
+# Distinct words whose ids a task remembers before it starts afresh (about 60 MB), and their
 # longest length: longer words seldom return.
-REMEMBERED_WORDS, REMEMBERED_CHARS = 800_000, 12
+REMEMBERED_WORDS, REMEMBERED_CHARS = 300_000, 12
 MARKS = frozenset(".,;:!?")
 # Texts that are split into words at once.
 TEXTS = 200
 
 
+class LetterWords:
+    """Ids of many words of lower-case Latin letters at once, for a BPE whose tokens mark a word's end.
+
+    The words are encoded as one text in which a zero byte follows each word.  It takes the place
+    of the end mark, so a token with a zero byte is its word's last.
+    """
+
+    LAST = "\u024f"  # of the Latin letters that are one character in every normal form
+
+    def __init__(self, tokenizer_file: str):
+        import tiktoken
+
+        with open(tokenizer_file, encoding="utf-8") as source:
+            content = json.load(source)
+        special, byte = {token["content"] for token in content["added_tokens"]}, byte_alphabet()
+        suffix = content["model"]["end_of_word_suffix"]
+        ranks = {bytes(map(byte.__getitem__, token.removesuffix(suffix))) + b"\0" * token.endswith(suffix): number
+                 for token, number in content["model"]["vocab"].items() if token not in special}
+        self.encoding = tiktoken.Encoding("letters", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+        self.is_last = np.zeros(max(ranks.values()) + 1, bool)
+        self.is_last[[number for token, number in ranks.items() if token[-1:] == b"\0"]] = True
+
+    def encode(self, words: list[str]) -> Iterator[bytes]:
+        ids = self.encoding.encode_to_numpy("".join(word + "\0" for word in words)).astype("<u4")
+        stops, packed = (np.flatnonzero(self.is_last[ids]) + 1) * 4, ids.tobytes()
+        start = 0
+        for stop in stops.tolist():
+            yield packed[start:stop]
+            start = stop
+
+
 class WordIds:
     """Token ids of space-separated words as little-endian bytes, tokenised on first sight.
 
@@ -42,6 +74,7 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.letters = LetterWords(tokenizer_file)
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text and the separator."""
@@ -55,8 +88,11 @@ class WordIds:
                  if word[-1:] in MARKS and (stem := word[:-1]).isalpha()
                  and (stem.isascii() or normalize("NFC", stem).lower().isalpha())}
         parts |= {word: (word.lower(), "") for word in fresh if word.isascii() and word.isalpha()}
-        new = list({part for word in fresh for part in parts.get(word, (word,))}.difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+        new = {part for word in fresh for part in parts.get(word, (word,))}.difference(self.known)
+        letters = [word for word in new if word.isalpha() and word.islower() and max(word) <= LetterWords.LAST]
+        self.known.update(zip(letters, self.letters.encode(letters), strict=True))
+        others = list(new.difference(letters))
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
         for word, (stem, mark) in parts.items():
             self.known[word] = self.known[stem] + self.known[mark]
@@ -69,7 +105,7 @@ class WordIds:
 
 @cache
 def word_ids(tokenizer_file: str) -> WordIds:
-    """One table per Python worker, which later tasks of the worker go on using."""
+    """One tokenizer per Python worker, which later tasks of the worker go on using."""
     return WordIds(tokenizer_file)
 
 
@@ -89,6 +125,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = SEQU
                     part = ids[start : start + 4 * capacity]
                     out.append((doc_id, piece, start // 4, len(part) // 4, crc32(part)))
             yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+        words.known.clear()  # the worker may go on to tasks of other kinds
 
     return documents.select("doc_id", "text").mapInPandas(
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long")

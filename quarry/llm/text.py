@@ -41,6 +41,16 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def byte_alphabet() -> dict[str, int]:
+    """The characters that stand for bytes in byte-level vocabularies.
+
+    Printable Latin-1 characters stand for themselves, the other bytes for the characters from 256 on.
+    """
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in set(plain)]
+    return {chr(byte): byte for byte in plain} | {chr(256 + i): byte for i, byte in enumerate(others)}
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over the whole word."""
     values = (values ^ (values >> np.uint64(32))) * MIX

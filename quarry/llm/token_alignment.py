@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.text import written
+from quarry.llm.text import byte_alphabet, written
 from quarry.tables import read_table
 
 # How byte-level BPE cuts a text before it merges bytes.
@@ -35,10 +35,7 @@ class ByteTokens:
         with open(file, encoding="utf-8") as source:
             content = json.load(source)
         special = {token["content"] for token in content.get("added_tokens", [])}
-        # Printable Latin-1 characters stand for themselves, the other bytes for the characters from 256 on.
-        plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        others = [byte for byte in range(256) if byte not in set(plain)]
-        byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+        byte = byte_alphabet()
         ranks = {bytes(map(byte.__getitem__, token)): number
                  for token, number in content["model"]["vocab"].items() if token not in special}
         self.encoding = tiktoken.Encoding("byte level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
