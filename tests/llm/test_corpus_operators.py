@@ -6,6 +6,7 @@ All texts, addresses, numbers and labels are made up for the tests.
 import hashlib
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -92,8 +93,8 @@ def test_contamination_matches_brute_force(spark):
 
 def test_repeated_lines_stay_in_the_first_document(spark):
     line, other = prose(12), prose(60)
-    texts = [f"{prose(9)}\n{line} 17\n{line} 17", f"start of this one text\n{line} 99", f"{other}\nsome own words of text", edited(other, 0),
-             f"{' '.join(other.split()[:-3])} a b c\nkept line of five words", "ok", "ok", None, "", " ".join(other.split()[::-1])]
+    texts = [f"{prose(9)}\n{line} 17\n{line} 17", f"start of this one text\n {line} 17", f"{other}\nsome own words of text", edited(other, 0),
+             f"{other}\nkept line of five words", "ok", "ok", None, "", " ".join(other.split()[::-1])]
     got = {r.doc_id: r.text for r in line_templates.drop_repeated_lines(table(spark, texts)).collect()}
     want = dict(enumerate(texts))
     want[1], want[4] = "start of this one text", "kept line of five words"
@@ -102,6 +103,56 @@ def test_repeated_lines_stay_in_the_first_document(spark):
     assert line_templates.drop_repeated_lines(table(spark, texts)).columns == ["doc_id", "text", "length"]
 
 
+def test_sentences_about_different_things_stay(spark):
+    texts = ["The patient was given heparin before surgery", "The patient was given aspirin before surgery",
+             "The patient was given 5 mg of heparin before surgery", "The patient was given 50 mg of heparin before surgery",
+             # One document's list is no template, however many entries it has.
+             *["\n".join(f"The shop on the corner sells {fruit} every day" for fruit in VOCABULARY[i : i + 30]) for i in (0, 30)]]
+    assert {r.doc_id: r.text for r in line_templates.drop_repeated_lines(table(spark, texts)).collect()} == dict(enumerate(texts))
+
+
+def recurring_lines(texts):
+    """The rule for recurring lines, line by line: ``{doc_id: [line numbers]}``."""
+    copies, paths, places = {}, {}, []
+    for doc_id, text in enumerate(texts):
+        for number, line in enumerate((text or "").split("\n")):
+            tokens = ["0" if re.search("[0-9]", token) else token for token in line.split()]
+            if not tokens:
+                continue
+            words, numbers = sum(token != "0" for token in tokens), tokens.count("0")
+            width = (len(tokens) - 3) // 4
+            found = []
+            if not numbers or words >= max(5, 2 * numbers):
+                if width >= 1:
+                    for i in range(4):
+                        start = 3 + i * width
+                        found.append((len(tokens), i, *tokens[:start], *([] if i == 3 else tokens[start + width :])))
+                elif numbers:
+                    found = [tuple(tokens)]
+            copies.setdefault(line.strip(" "), []).append(doc_id)
+            for path in found:
+                paths.setdefault(path, {}).setdefault(line.strip(" "), []).append(doc_id)
+            places.append((doc_id, number, line.strip(" "), found))
+    firsts = {path: {min(holders) for holders in wordings.values()} for path, wordings in paths.items()}
+    recurring = {}
+    for doc_id, number, line, found in places:
+        if doc_id > min(copies[line]) or any(len(firsts[path]) >= 10 and doc_id > min(firsts[path]) for path in found):
+            recurring.setdefault(doc_id, []).append(number)
+    return recurring
+
+
+def test_recurring_lines_match_the_rule(spark):
+    """Templates just above and below the number of wordings, copies, tables and prose."""
+    notice, short, rare = "Posted by {} in the general forum of this site on {}", "Reply number {} to this old post", "Sent from {} by the night mail of our town"
+    texts = []
+    for i in range(40):
+        lines = [prose(rng.randrange(1, 15)), notice.format(VOCABULARY[i % 13], f"{i}-01"), short.format(i % 11), f"{i} 4 {i} 7 12 9 {i % 3}",
+                 rare.format(VOCABULARY[i % 9]), "", " a shared line "[i % 2 :]]
+        texts.append("\n".join(rng.sample(lines, rng.randrange(1, 7))))
+    got = {r.doc_id: r.repeated for r in line_templates.repeated_lines(table(spark, texts)).collect()}
+    assert got == recurring_lines(texts)
+
+
 def test_short_tabbed_and_unspaced_lines_recur_too(spark):
     shared = ["All rights reserved.", "Home\tNews\tSports\tWeather\tContact\tAbout\tLogin", "版权所有请勿转载", "Page 3"]
     texts = ["\n".join([*shared, "first"]), "\n \n".join([*shared, "second"]), "Page 4"]
@@ -121,10 +172,12 @@ def test_packing_places_every_token(spark):
     texts = [None, "", "Hello, WORLD!! don't 42 <|endoftext|> ÀÉ ...", "a\u00a0b\tc", *(prose(rng.randint(1, 300)) for _ in range(60)), LONG]
     tokenizer = Tokenizer.from_file(packing.default_tokenizer())
     got = packing.pack_documents(table(spark, texts), packing.default_tokenizer(), 256).collect()
-    lengths = {i: len(tokenizer.encode(text or "", add_special_tokens=False).ids) + 1 for i, text in enumerate(texts)}
+    ids = [np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4") for text in texts]
+    lengths = dict(enumerate(map(len, ids)))
     found, places = dict.fromkeys(lengths, 0), {}
     for r in sorted(got, key=lambda r: (r.doc_id, r.piece)):
         assert r.start == found[r.doc_id] == 256 * r.piece
+        assert r.ids_crc32 == zlib.crc32(ids[r.doc_id][r.start : r.start + r.length].tobytes())
         found[r.doc_id] += r.length
         places.setdefault(r.sequence_id, []).append((r.offset, r.length))
     assert found == lengths
