@@ -127,7 +127,9 @@ class Templates:
                 continue
             if low is None:
                 step = width
-                low = np.minimum.reduceat(self.minima.a * found + self.minima.b, np.arange(0, len(found), width), axis=1)
+                # Hashed a few steps at a time: all hashes of a long text would take 64 times its shingles.
+                low = np.concatenate([np.minimum.reduceat(self.minima.a * part + self.minima.b, np.arange(0, len(part), width), axis=1)
+                                      for part in (found[i : i + 64 * width] for i in range(0, len(found), 64 * width))], axis=1)
             while step < width:  # a step of twice the width has the lesser of two minima
                 low = np.minimum(low[:, ::2], np.c_[low[:, 1::2], low[:, -1:]][:, : (low.shape[1] + 1) // 2])
                 step *= 2

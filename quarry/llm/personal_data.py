@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.text import written
+from quarry.llm.text import look_up, pick, written
 from quarry.tables import read_table
 
 # Each pattern starts only where a run of its characters starts, or where the last match ended,
@@ -19,11 +19,10 @@ PATTERNS = {
 # A character that every match of the kind holds; texts without it are not searched.
 MARKS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][ -]?[0-9]", "phone": r"\+[0-9]"}
 BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2}|)"
-CONTEXT_CHARS = 60
-# Contexts in which a value and a term must be seen together before the term can count.
-LEAST_CONTEXTS = 3
-# Share of the value's own information that a term may reveal.
-DISCLOSURE = 0.9
+# A term reveals a value when whoever reads it is left with this many bits of doubt, or fewer.
+DOUBT_BITS = 1.0
+# Between a letter and anything else.
+WORD_EDGE = r"(?<=\p{L})(?!\p{L})|(?<!\p{L})(?=\p{L})"
 SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
 
 
@@ -38,53 +37,74 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _matches(text: Column, kind: str, pattern: Column) -> Column:
-    """Leftmost matches with their places in code points; the gaps between them give the places."""
-    steps = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+def pattern_spans(documents: DataFrame) -> DataFrame:
+    """(``doc_id``, ``spans``) of the texts that hold emails, IPv4 addresses, card or phone numbers.
 
-    def step(state: Column, found: Column) -> Column:
-        begin = state["at"] + F.length(found["gap"])
-        end = begin + F.coalesce(F.length(found["value"]), F.lit(0))
-        span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), found["value"].alias("value"))
-        return F.struct(end.alias("at"), F.array_append(state["spans"], span).cast(SPAN).alias("spans"))
+    Spans are ordered by kind and then by place.  A match's place is the sum of the lengths before it,
+    summed over rows, so a log of many addresses takes no longer than its length.
+    """
+    text, nothing = F.col("text"), F.array().cast("array<struct<kind:string,gap:int,value:string>>")
 
-    return F.aggregate(steps, start, step, lambda state: F.filter(state["spans"], lambda s: s["value"].isNotNull()))
+    def steps(kind: str, pattern: str) -> Column:
+        values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+        between = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), values.alias("value"))
+        lengths = F.transform(between, lambda s: F.struct(F.lit(kind).alias("kind"), F.length(s["gap"]).alias("gap"), s["value"].alias("value")))
+        return F.when(text.rlike(MARKS[kind]) & F.exists(values, lambda value: _valid(kind, value)), lengths).otherwise(nothing)
 
+    found = documents.select("doc_id", F.posexplode(F.concat(*(steps(*item) for item in PATTERNS.items()))).alias("at", "step")).select("doc_id", "at", "step.*")
+    size = F.length("value")
+    end = F.sum(F.col("gap") + F.coalesce(size, F.lit(0))).over(Window.partitionBy("doc_id", "kind").orderBy("at")).cast("int")
+    valid = F.coalesce(*(F.when(F.col("kind") == kind, _valid(kind, F.col("value"))) for kind in PATTERNS))
+    spans = found.withColumn("end", end).where(F.col("value").isNotNull() & valid).groupBy("doc_id").agg(
+        F.array_sort(F.collect_list(F.struct("at", "kind", (F.col("end") - size).alias("start"), "end", "value"))).alias("spans"))
+    return spans.select("doc_id", F.transform("spans", lambda s: F.struct(*(s[name].alias(name) for name in ("kind", "start", "end", "value")))).alias("spans"))
 
-def pattern_spans(text: Column) -> Column:
-    """Emails, IPv4 addresses, card numbers and phone numbers of a text, by kind and then by place."""
-    def of(kind: str) -> Column:
-        valid = F.filter(_matches(text, kind, F.lit(PATTERNS[kind])), lambda s: _valid(kind, s["value"]))
-        return F.when(text.rlike(MARKS[kind]), valid).otherwise(F.array().cast(SPAN))
 
-    return F.concat(*map(of, PATTERNS))
+def _folded(text: Column) -> Column:
+    """Lower case, letter by letter: places stay, and a letter does not depend on its neighbours."""
+    return F.translate(F.lower(F.translate(text, "\u0130", "i")), "\u03c2", "\u03c3")
 
 
-def _words(text: Column) -> Column:
-    return F.array_distinct(F.array_remove(F.split(F.lower(text), r"[^\p{L}]+"), ""))
+def words_in_place(documents: DataFrame) -> DataFrame:
+    """Every run of letters: ``doc_id``, ``term`` (lower case), ``start``, ``end`` and ``value`` as written."""
+    runs = documents.select("doc_id", F.posexplode(F.split("text", WORD_EDGE, -1)).alias("at", "value"))
+    end = F.sum(F.length("value")).over(Window.partitionBy("doc_id").orderBy("at")).cast("int")
+    return (runs.withColumn("end", end).where(F.col("value").rlike(r"^\p{L}"))
+            .select("doc_id", _folded(F.col("value")).alias("term"), (F.col("end") - F.length("value")).alias("start"), "end", "value"))
 
 
-def revealing_terms(documents: DataFrame, places: DataFrame) -> DataFrame:
-    """(``value``, ``term``): terms that reveal a personal value, from how often they meet.
+def revealing_terms(documents: DataFrame, places: DataFrame, words: DataFrame, copies: DataFrame) -> DataFrame:
+    """(``doc_id``, ``term``): terms that reveal a personal value of their document.
 
-    ``places`` has ``doc_id``, ``value`` and ``context``, the text on both sides.  A term reveals
-    a value when their pointwise mutual information reaches 0.9 of the value's information, that
-    is when enough of the documents that hold the term hold it beside the value.  Both must meet
-    in three different contexts, so copies of one text prove nothing.
+    ``places`` has the ``doc_id`` and ``value`` of each personal value, ``words`` the ``doc_id`` and
+    ``term`` of the documents that hold one, and ``copies`` the documents that repeat another's
+    text and so prove nothing.  The chance of the value where the term stands is estimated over
+    whole documents, with the value's overall share as one more document: the term reveals the value
+    when that chance leaves at most one bit of doubt.  Values that half of all documents hold have
+    nothing to reveal.
     """
-    near = places.select("doc_id", "value", F.xxhash64("context").alias("context"), F.explode(_words(F.col("context"))).alias("term"))
-    # A pair that has one context only, in whatever number of copies, drops out before the counts.
-    joint = written(near.groupBy("value", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("doc_id").alias("both"))
-                    .where(F.col("contexts") >= LEAST_CONTEXTS), "joint_terms")
-    # Every word is counted before the join, so a frequent term meets the pairs as one row.
-    spread = documents.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
-    values = places.groupBy("value").agg(F.count_distinct("doc_id").alias("with_value"))
-    total = F.lit(float(max(1, documents.count())))
-    information = -F.log(F.col("with_value") / total)
-    mutual = F.log(F.col("both") * total / (F.col("with_term") * F.col("with_value")))
-    return (joint.join(spread, "term").join(values, "value")
-            .where((information > 0) & (mutual >= DISCLOSURE * information)).select("value", "term"))
+    firsts = pick(documents, copies, "left_anti")
+    total = F.lit(float(max(1, firsts.count())))
+    # Terms that stand in the same documents reveal the same, and so do values: each such class is
+    # compared once, which keeps a long list of addresses from meeting every word beside it.
+    class_of = F.bit_xor(F.xxhash64("doc_id"))
+    texts = firsts.select("doc_id", F.explode(F.array_distinct(F.array_remove(F.split(_folded(F.col("text")), r"[^\p{L}]+"), ""))).alias("term"))
+    spread = written(texts.groupBy("term").agg(F.count("*").alias("with_term"), class_of.alias("term_class")), "term_spread")
+    held = places.select("doc_id", "value").distinct()
+    values = (held.join(copies, "doc_id", "left_anti").groupBy("value").agg(F.count("*").alias("with_value"), class_of.alias("value_class"))
+              .where(F.col("with_value") * 2 < total))
+    value_classes = look_up(held, written(values, "value_spread"), "value", "with_value").select("doc_id", "value_class", "with_value").distinct()
+    terms = written(look_up(words.select("doc_id", "term").distinct(), spread, "term", "with_term"), "held_terms")
+
+    def doubt(both: Column) -> Column:
+        return -F.log2((both + F.col("with_value") / total) / (F.col("with_term") + 1))
+
+    met = written(terms.select("doc_id", "term_class", "with_term").distinct().join(value_classes, "doc_id")
+                  .where(doubt(F.col("with_value")) <= DOUBT_BITS), "met_classes")
+    pair = ["term_class", "with_term", "value_class", "with_value"]
+    telling = met.join(copies, "doc_id", "left_anti").groupBy(*pair).agg(F.count("*").alias("both")).where(doubt(F.col("both")) <= DOUBT_BITS)
+    marked = met.join(telling, pair, "left_semi").select("doc_id", "term_class", "with_term").distinct()
+    return terms.join(marked, ["doc_id", "term_class", "with_term"], "left_semi").select("doc_id", "term")
 
 
 def personal_spans(documents: DataFrame) -> DataFrame:
@@ -92,31 +112,27 @@ def personal_spans(documents: DataFrame) -> DataFrame:
 
     ``documents`` has a unique ``doc_id`` and a ``text``.  A span has ``kind`` (``email``, ``ip``,
     ``card``, ``phone`` or ``term``), ``start`` and ``end`` (code points, end exclusive) and
-    ``value``.  A term is marked in every document that holds the value it reveals.  Null and
-    empty texts have no spans.
+    ``value``.  A term is marked in every document that holds the value it reveals, also inside
+    the value.  Null and empty texts have no spans.
     """
-    text = F.col("text")
-    spans = documents.select("doc_id", F.coalesce(text, F.lit("")).alias("text")).select("doc_id", "text", pattern_spans(text).alias("spans"))
-    around = F.transform("spans", lambda s: F.concat(
-        F.substring(text, F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT_CHARS))),
-        F.lit(" | "), F.substring(text, s["end"] + 1, F.lit(CONTEXT_CHARS))))
-    found = written(spans.select("doc_id", "spans", around.alias("around")), "pattern_spans")
-    places = found.select("doc_id", F.explode(F.arrays_zip("spans", "around")).alias("place")).select(
-        "doc_id", F.col("place.spans.value").alias("value"), F.col("place.around").alias("context"))
-    telling = written(revealing_terms(documents, places), "revealing_terms")
-    wanted = (places.select("doc_id", "value").distinct().join(telling, "value").groupBy("doc_id")
-              .agg(F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.array_sort(F.collect_set("term")), "|"),
-                            F.lit(r")(?!\p{L})")).alias("pattern")))
-    terms = (documents.select("doc_id", "text").join(wanted, "doc_id")
-             .select("doc_id", _matches(text, "term", F.col("pattern")).alias("terms")))
+    none = F.array().cast(SPAN)
+    found = written(documents.select("doc_id", F.xxhash64("text").alias("copy")).join(pattern_spans(documents), "doc_id", "left")
+                    .select("doc_id", "copy", F.coalesce("spans", none).alias("spans")), "pattern_spans")
+    groups = found.groupBy("copy").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = written(found.select("doc_id", "copy").join(groups, "copy").where("doc_id > first").select("doc_id"), "copies")
+    places = found.select("doc_id", F.explode("spans.value").alias("value"))
+    words = written(words_in_place(pick(documents, places)), "words_in_place")
+    telling = revealing_terms(documents, places, words, copies)
+    span = F.struct(F.lit("term").alias("kind"), "start", "end", "value")
+    terms = words.join(telling, ["doc_id", "term"], "left_semi").groupBy("doc_id").agg(F.array_sort(F.collect_list(span)).alias("terms"))
     return (found.join(terms, "doc_id", "left")
-            .select("doc_id", F.concat("spans", F.coalesce("terms", F.array().cast(SPAN))).alias("spans")))
+            .select("doc_id", F.concat("spans", F.coalesce("terms", none)).alias("spans")))
 
 
 def sanitize(text: Column, spans: Column) -> Column:
-    """``text`` with every span replaced by its kind in brackets; overlapping spans count once."""
+    """``text`` with every span replaced by its kind in brackets; of overlapping spans, the first and longest counts."""
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("before"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
     def step(state: Column, s: Column) -> Column:
         fresh = s["start"] >= state["at"]

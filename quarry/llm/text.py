@@ -14,6 +14,8 @@ from quarry.session import work_dir
 MIX = np.uint64(0x9E3779B97F4A7C15)
 # Up to this many ids (32 MB) are broadcast to pick documents; more are joined by shuffle.
 BROADCAST_IDS = 4_000_000
+# Keys with more than one in this many uses are frequent; there can't be more of them than this.
+FREQUENT_KEYS = 10_000
 
 
 def written(df: DataFrame, label: str) -> DataFrame:
@@ -36,6 +38,17 @@ def pick(documents: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFr
     return documents.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", how).select(*documents.columns)
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, uses: str) -> DataFrame:
+    """``rows`` joined with ``table``, which holds each ``key`` once and in ``uses`` how often it is used.
+
+    Frequent keys are broadcast and the others joined by shuffle, so no key's rows meet in one task.
+    """
+    limit = (table.agg(F.sum(uses)).first()[0] or 0) / FREQUENT_KEYS
+    frequent = F.broadcast(table.where(F.col(uses) > limit))
+    others = rows.join(F.broadcast(table.where(F.col(uses) > limit).select(key)), key, "left_anti")
+    return rows.join(frequent, key).unionByName(others.join(table.where(F.col(uses) <= limit), key))
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z only; every other character stays as it is."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

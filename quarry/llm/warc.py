@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import html
 import re
+import string
+import zlib
 from base64 import b32encode
 from collections.abc import Iterator
 from hashlib import sha1
@@ -12,12 +14,17 @@ from uuid import NAMESPACE_URL, uuid5
 import pandas as pd
 from pyspark.sql import DataFrame
 
-HIDDEN = re.compile(r"<!--.*?-->|<(script|style|template|noscript|head)\b.*?</\1\s*>", re.S | re.I)
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
-LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.S | re.I)
-BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section|article|nav|header|footer|blockquote|pre)\b[^>]*>", re.I)
-TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
+# Elements whose content is never shown; a page's head also holds its title.
+UNSEEN = ("script", "style", "template", "noscript", "head", "title")
+CLOSING = {name: re.compile(rf"</{name}\s*>", re.I) for name in UNSEEN}
+BLOCKS = frozenset("p div br li ul ol h1 h2 h3 h4 h5 h6 tr table section article nav header footer blockquote pre".split())
+TAG_NAME = re.compile(r"<(/?)([a-zA-Z][\w:-]*)?")
+HREF = re.compile(r"\shref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|[\"']?([^\s>]+))", re.I)
+MARKUP = ("text/html", "application/xhtml+xml", "text/xml", "application/xml")
+TEXT_TYPES = ("text/", "application/xhtml+xml", "application/xml", "application/json")
+TAG_STARTS = frozenset(string.ascii_letters + "/!?")
 CHARSET = re.compile(rb"charset\s*=\s*[\"']?([\w-]+)", re.I)
+CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
 SPACE = re.compile(r"[^\S\n]+")
 
 
@@ -36,10 +43,93 @@ def head_and_body(block: bytes) -> tuple[bytes, bytes]:
     return (block[: found.start()], block[found.end() :]) if found else (block, b"")
 
 
-def plain_text(page: str) -> str:
-    """The readable text of an HTML page, one block element a line."""
-    text = html.unescape(TAG.sub("", BREAK.sub("\n", HIDDEN.sub(" ", page))))
-    return "\n".join(line for line in (SPACE.sub(" ", raw).strip() for raw in text.split("\n")) if line)
+def unchunked(body: bytes) -> bytes:
+    """The content of a body sent in chunks; a body that was stored without its chunk sizes stays as it is."""
+    content, at = [], 0
+    while size := CHUNK_SIZE.match(body, at):
+        length = int(size[1], 16)
+        content.append(body[size.end() : size.end() + length])
+        at = size.end() + length
+        if not length or at >= len(body):
+            return b"".join(content)
+        at += 2 if body[at : at + 2] == b"\r\n" else 1
+    return b"".join(content) if content else body
+
+
+def unpacked(body: bytes, coding: str) -> bytes | None:
+    """A body without its content coding; null for codings other than gzip and deflate.
+
+    Damaged data give what precedes the damage; a body that was stored unpacked stays as it is.
+    """
+    if coding in ("", "identity"):
+        return body
+    if coding not in ("gzip", "x-gzip", "deflate"):
+        return None
+    # Deflate comes with a zlib header or without one.
+    for window in (47, -15) if coding == "deflate" else (47,):
+        reader, content, rest = zlib.decompressobj(window), [], body
+        try:
+            while rest:
+                content.append(reader.decompress(rest[:65536]))
+                rest = reader.unused_data + rest[65536:] if reader.eof else rest[65536:]
+                if reader.eof:
+                    reader = zlib.decompressobj(window)
+        except zlib.error:
+            pass
+        if any(content):
+            return b"".join(content)
+    return body
+
+
+def read_page(page: str) -> tuple[str, list[str], str]:
+    """Title, links and readable text (one block element a line) of an HTML page, in one pass.
+
+    Comments and hidden elements that are never closed hide nothing but their tag.
+    """
+    shown, links, title = [], {}, None
+    at = muted = 0
+    unclosed = set()
+
+    def closing(name: str, start: int) -> re.Match | None:
+        # What is not closed behind one place is not closed behind any later one.
+        found = None if name in unclosed else CLOSING[name].search(page, start)
+        if not found:
+            unclosed.add(name)
+        return found
+
+    def show(text: str) -> None:
+        if at >= muted:
+            shown.append(text)
+
+    while (start := page.find("<", at)) >= 0:
+        show(page[at:start])
+        at = start
+        if page.startswith("<!--", at) and "<!--" not in unclosed:
+            if (end := page.find("-->", at + 4)) >= 0:
+                show(" ")
+                at = end + 3
+                continue
+            unclosed.add("<!--")
+        if page[at + 1 : at + 2] not in TAG_STARTS or (end := page.find(">", at)) < 0:
+            show("<")
+            at += 1
+            if at < len(page) and page[at] in TAG_STARTS:
+                break
+            continue
+        slash, name = TAG_NAME.match(page, at).groups()
+        name = (name or "").lower()
+        if name == "a" and not slash and (link := HREF.search(page, at, end)):
+            links[html.unescape(next(filter(None, link.groups()), ""))] = None
+        close = closing(name, end + 1) if name in CLOSING and not slash else None
+        if name == "title" and close and title is None:
+            title = SPACE.sub(" ", html.unescape(page[end + 1 : close.start()])).strip().replace("\n", " ")
+        show("\n" if name in BLOCKS else " " if close and name != "title" else "")
+        if close and name == "head":
+            muted = max(muted, close.end())
+        at = close.end() if close and name not in ("head", "title") else end + 1
+    show(page[at:])
+    lines = (SPACE.sub(" ", line).strip() for line in html.unescape("".join(shown)).split("\n"))
+    return title or "", [link for link in links if link], "\n".join(filter(None, lines))
 
 
 def write_record(fields: list[tuple[str, str]], body: bytes) -> bytes:
@@ -48,7 +138,7 @@ def write_record(fields: list[tuple[str, str]], body: bytes) -> bytes:
 
 
 def derive(record: bytes | None) -> list[tuple[str, str, str, bytes]]:
-    """(type, record id, id of the source, record) of both derivatives; none for other record types."""
+    """(type, record id, id of the source, record) of the derivatives; none for other record types."""
     head, rest = head_and_body(record or b"")
     version, fields = headers_of(head)
     source = {name.lower(): value for name, value in fields}
@@ -57,38 +147,51 @@ def derive(record: bytes | None) -> list[tuple[str, str, str, bytes]]:
     length = source.get("content-length", "")
     http, body = head_and_body(rest[: int(length)] if length.isdecimal() else rest)
     status, http_fields = headers_of(http)
-    kind = next((value for name, value in http_fields if name.lower() == "content-type"), "")
-    charset = CHARSET.search(kind.encode()) or CHARSET.search(body[:1024])
-    try:
-        page = body.decode(charset[1].decode() if charset else "utf-8", "replace")
-    except LookupError:
-        page = body.decode("utf-8", "replace")
-    links = dict.fromkeys(html.unescape(next(filter(None, found), "")) for found in LINK.findall(page))
-    title = TITLE.search(page)
+    sent = {name.lower(): value for name, value in http_fields}
+    kind = sent.get("content-type", "")
+    media = kind.partition(";")[0].strip().lower()
+    if "chunked" in sent.get("transfer-encoding", "").lower():
+        body = unchunked(body)
+    for coding in reversed(sent.get("content-encoding", "").lower().split(",")):
+        body = body if body is None else unpacked(body, coding.strip())
+    # Without a type, a body counts as a page unless it holds null bytes.
+    readable = body is not None and (media.startswith(TEXT_TYPES) if media else b"\0" not in body[:1024])
+    title, links, text = "", [], None
+    if readable:
+        charset = CHARSET.search(kind.encode()) or CHARSET.search(body[:1024])
+        try:
+            text = body.decode(charset[1].decode() if charset else "utf-8", "replace")
+        except LookupError:
+            text = body.decode("utf-8", "replace")
+        if not media or media in MARKUP:
+            title, links, text = read_page(text)
     facts = [("http-status", status), *((f"http-header-{name.lower()}", value) for name, value in http_fields),
-             ("title", SPACE.sub(" ", html.unescape(title[1])).strip().replace("\n", " ") if title else ""),
-             *(("outlink", re.sub(r"\s", "", link)) for link in links if link)]
+             ("title", title), *(("outlink", re.sub(r"\s", "", link)) for link in links)]
     made = []
-    for type_, content, media in (("metadata", "".join(f"{name}: {value}\r\n" for name, value in facts), "application/warc-fields"),
-                                  ("conversion", plain_text(page), "text/plain; charset=utf-8")):
+    for type_, content, written_as in (("metadata", "".join(f"{name}: {value}\r\n" for name, value in facts), "application/warc-fields"),
+                                       ("conversion", text, "text/plain; charset=utf-8")):
+        if content is None:
+            continue
         data = content.encode("utf-8", "replace")
         record_id = f"<urn:uuid:{uuid5(NAMESPACE_URL, source['warc-record-id'] + type_)}>"
         kept = [(name, source[name.lower()]) for name in ("WARC-Target-URI", "WARC-Date", "WARC-Payload-Digest", "WARC-Warcinfo-ID")
                 if name.lower() in source]
         made.append((type_, record_id, source["warc-record-id"], write_record(
             [("WARC-Type", type_), ("WARC-Record-ID", record_id), ("WARC-Refers-To", source["warc-record-id"]), *kept,
-             ("Content-Type", media)], data)))
+             ("Content-Type", written_as)], data)))
     return made
 
 
 def derived_records(responses: DataFrame) -> DataFrame:
-    """A metadata and a conversion record for every archived response.
+    """A metadata record for every archived response, and a conversion record if it holds text.
 
     ``responses`` has ``page_id`` and ``record``, one whole WARC record with its HTTP response.
     Returns ``page_id``, ``type``, ``record_id``, ``refers_to`` and ``record``.  Both
     derivatives name the response they come from and keep its address, date and payload digest;
     the metadata record also lists the HTTP header fields, the title and the links.  Record ids
-    follow from the source's id, so a repeated run gives the same records.  Null, damaged and
+    follow from the source's id, so a repeated run gives the same records.  Bodies sent in chunks
+    or packed with gzip or deflate are decoded first; images and other data that are not text, or
+    packed otherwise, have the metadata record only.  Null, damaged and
     other records (requests, for example) have no derivatives.
     """
 

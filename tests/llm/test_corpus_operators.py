@@ -3,9 +3,11 @@
 All texts, addresses, numbers and labels are made up for the tests.
 """
 
+import gzip
 import hashlib
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from quarry.llm import decontamination, licenses, line_templates, near_duplicates, packing, personal_data, toxicity, url_filter
 from quarry.llm.components import connected_components
 from quarry.llm.order_minhash import order_minhash
-from quarry.llm.warc import derived_records, head_and_body, headers_of
+from quarry.llm.warc import derived_records, head_and_body, headers_of, read_page
 
 rng = random.Random(5)
 VOCABULARY = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(400)]
@@ -239,6 +241,27 @@ def test_terms_beside_a_value_are_marked_and_replaced(spark):
     assert clean[5:] == texts[5:]
 
 
+def test_revealing_terms_match_brute_force(spark):
+    letters = lambda n: "".join(rng.choices("ABCDEFGHabcdefgh\u0130\u03a3\u03c2", k=n))
+    texts = [" ".join([*(letters(2) for _ in range(12)), *(f"{i}{i}@x{i}.de" for i in rng.sample(range(9), k=rng.choice([0, 0, 0, 1, 2])))]) for _ in range(90)]
+    texts += [*texts[:20], None, "", *[texts[3]] * 9]
+    fold = lambda word: word.replace("\u0130", "i").lower().replace("\u03c2", "\u03c3")
+    words = [{fold(w) for w in re.findall(r"[^\W\d_]+", text or "")} for text in texts]
+    values = [set(re.findall(r"\d+@x\d\.de", text or "")) for text in texts]
+    firsts = [i for i, text in enumerate(texts) if texts.index(text) == i]
+
+    def reveals(term, value):
+        with_term, with_value = {i for i in firsts if term in words[i]}, {i for i in firsts if value in values[i]}
+        share = len(with_value) / len(firsts)
+        return share < 0.5 and (len(with_term & with_value) + share) / (len(with_term) + 1) >= 0.5
+
+    want = [[(m.start(), m.end(), m[0]) for m in re.finditer(r"[^\W\d_]+", text or "") if any(reveals(fold(m[0]), v) for v in values[i])]
+            for i, text in enumerate(texts)]
+    got = personal_data.personal_spans(table(spark, texts)).orderBy("doc_id").collect()
+    assert [[(s.start, s.end, s.value) for s in r.spans if s.kind == "term"] for r in got] == want
+    assert 0 < sum(map(bool, want)) < len(texts) // 2
+
+
 def test_toxicity_separates_held_out_documents(spark):
     insults = ["grobnik", "smarvel", "tuddle"]
     toxic = [rng.random() < 0.3 for _ in range(600)]
@@ -318,6 +341,41 @@ def test_archive_records_link_back_to_their_response(spark):
             assert b"title: A & B\r\n" in body and b"outlink: /x\r\n" in body and b"http-status: HTTP/1.1 200 OK" in body
 
 
+def archived(fields, body):
+    http = b"HTTP/1.1 200 OK\r\n" + fields + b"\r\n\r\n" + body
+    return b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:a>\r\nContent-Length: %d\r\n\r\n" % len(http) + http + b"\r\n\r\n"
+
+
+def test_archived_bodies_are_decoded_and_only_text_is_converted(spark):
+    page, html = b"<p>Hello <i>you</i>", b"Content-Type: text/html"
+    packed = gzip.compress(page)
+    chunks = lambda data: b"".join(b"%x;x=1\r\n%s\r\n" % (len(data[i:i + 7]), data[i:i + 7]) for i in range(0, len(data), 7)) + b"0\r\n\r\n"
+    cases = [(html + b"\r\nTransfer-Encoding: chunked", chunks(page), "Hello you"), (html + b"\r\nContent-Encoding: gzip", packed, "Hello you"),
+             (html + b"\r\nContent-Encoding: gzip\r\nTransfer-Encoding: chunked", chunks(packed), "Hello you"),
+             (html + b"\r\nContent-Encoding: deflate", zlib.compress(page), "Hello you"), (html + b"\r\nContent-Encoding: deflate", zlib.compress(page)[2:-4], "Hello you"),
+             # Stored decoded, under the header fields as they were sent.
+             (html + b"\r\nContent-Encoding: gzip\r\nTransfer-Encoding: chunked", page, "Hello you"),
+             (html + b"\r\nContent-Encoding: br", b"\x0b\x02\x80", None), (b"Content-Type: image/png", b"\x89PNG\r\n", None),
+             (b"Server: x", page, "Hello you"), (b"Server: x", b"a\0b", None), (b"Content-Type: text/plain", b"1 <b> 2\n", "1 <b> 2\n")]
+    rows = spark.createDataFrame([(i, archived(fields, body)) for i, (fields, body, _) in enumerate(cases)], "page_id long, record binary")
+    got = derived_records(rows).collect()
+    text = {r.page_id: head_and_body(bytes(r.record))[1][:-4].decode() for r in got if r.type == "conversion"}
+    assert [text.get(i) for i in range(len(cases))] == [want for *_, want in cases]
+    assert sum(r.type == "metadata" for r in got) == len(cases)
+
+
+@pytest.mark.parametrize("tag", ["<script>", "<!--", "<a ", "<title>", '<a href=">', "<"])
+def test_unclosed_tags_take_linear_time(tag):
+    start = time.perf_counter()
+    read_page(tag * 100_000)
+    assert time.perf_counter() - start < 10
+
+
+def test_hidden_parts_of_pages_give_no_text_or_links():
+    page = "<head><title>A<b</title><link></head>1 < 2<!-- <a href=/c> --><script>'<a href=/s>'</script> <a class=x href='/l'>3</a><br>4<style>"
+    assert read_page(page) == ("A<b", ["/l"], "1 < 2 3\n4")
+
+
 @pytest.mark.parametrize("length", [0, 1, 3])
 def test_short_texts_have_fingerprints(length):
     assert hashlib.sha256(order_minhash("x" * length).encode()).hexdigest()
