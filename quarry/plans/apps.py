@@ -227,3 +227,46 @@ WHERE before IS NULL OR line <> before
 WINDOW app AS (PARTITION BY app_id ORDER BY landing_file, line_no)
 """
 REPORT_SQL["app_listing_history"] = APP_LISTING_HISTORY_SQL
+
+
+KEYWORDS = 20
+
+
+def genre_keywords(latest: DataFrame, k: int = KEYWORDS) -> DataFrame:
+    """The ``k`` description words per genre whose share of apps most exceeds that of all other genres.
+
+    A word is a letter with the letters and combining marks behind it, in lower case, and counts
+    once per app.  Shares are compared as whole numbers, so equal ones tie exactly and the word decides.
+    """
+    described = latest.where("primary_genre is not null and description is not null").select("primary_genre", "description")
+    words = F.transform(F.regexp_extract_all("description", F.lit(r"\p{L}[\p{L}\p{M}]*+"), F.lit(0)), F.lower)
+    counts = described.select("primary_genre", F.explode(F.array_distinct(words)).alias("word")).groupBy("primary_genre", "word").agg(F.count("*").alias("apps"))
+    sizes = described.groupBy("primary_genre").agg(F.count("*").alias("size"))
+    everyone = described.agg(F.count("*").alias("total"))
+    spread = counts.groupBy("word").agg(F.sum("apps").alias("with_word"))
+    rated = counts.join(spread, "word").join(sizes, "primary_genre").join(F.broadcast(everyone))
+    exact = lambda name: F.col(name).cast("decimal(19,0)")
+    # share - other_share, times the sizes of the genre and of all others, which are the same for all its words.
+    lead = F.when(F.col("size") == F.col("total"), exact("apps")).otherwise(exact("apps") * exact("total") - exact("with_word") * exact("size"))
+    order = Window.partitionBy("primary_genre").orderBy(F.desc("lead"), "word")
+    return (rated.withColumn("lead", lead).where("lead > 0").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("primary_genre", "rank", "word", "apps", (F.col("apps") / F.col("size")).alias("share"),
+                    F.coalesce(F.try_divide(F.col("with_word") - F.col("apps"), F.col("total") - F.col("size")), F.lit(0.0)).alias("other_share")))
+
+
+def app_genre_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """Words that set the apps of a genre apart, for search terms and labels."""
+    return genre_keywords(latest_listing(_raw(spark, root)))
+
+
+APP_GENRE_KEYWORDS_SQL = _LATEST_SQL + """,
+app AS (SELECT app_id, primary_genre, description FROM latest WHERE primary_genre IS NOT NULL AND description IS NOT NULL),
+word AS (SELECT DISTINCT app_id, primary_genre, lower(unnest(regexp_extract_all(description, '\\p{L}[\\p{L}\\p{M}]*'))) AS word FROM app),
+size AS (SELECT primary_genre, count(*) AS size, (SELECT count(*) FROM app) AS total FROM app GROUP BY primary_genre),
+counted AS (SELECT primary_genre, word, count(*) AS apps, sum(count(*)) OVER (PARTITION BY word) AS with_word FROM word GROUP BY primary_genre, word),
+rated AS (SELECT *, CASE WHEN size = total THEN apps ELSE apps * total - with_word * size END AS lead FROM counted JOIN size USING (primary_genre))
+SELECT primary_genre, row_number() OVER (PARTITION BY primary_genre ORDER BY lead DESC, word) AS rank, word, apps, apps / size AS share,
+       coalesce((with_word - apps) / nullif(total - size, 0), 0) AS other_share
+FROM rated WHERE lead > 0 QUALIFY rank <= 20
+"""
+REPORT_SQL["app_genre_keywords"] = APP_GENRE_KEYWORDS_SQL

@@ -369,3 +369,39 @@ SELECT * FROM census_person WHERE occupation IN (
   HAVING avg(age) <= 40 AND bool_and(coalesce(hours_per_week > 5, false)))
 """
 REPORT_SQL["census_filtered_people"] = CENSUS_FILTERED_PEOPLE_SQL
+
+
+CUBE_TRAITS = ("sex", "race", "education", "occupation", "native_country")
+
+
+def income_cube(df: DataFrame, traits=CUBE_TRAITS) -> DataFrame:
+    """People, high earners, mean age and mean hours for every combination of ``traits``, with all subtotals.
+
+    ``grouped_by`` names the traits of a row's group, so a subtotal differs from people whose trait is
+    unknown.  People are summed per full combination first; only those sums are grouped again.
+    """
+    finest = df.groupBy(*traits).agg(
+        F.count("*").alias("people"), F.count_if(_is_high()).alias("high"), F.sum("age").alias("age"), F.count("age").alias("ages"),
+        F.sum("hours_per_week").alias("hours"), F.count("hours_per_week").alias("weeks"))
+    total = finest.cube(*traits).agg(*(F.sum(name).alias(name) for name in ("people", "high", "age", "ages", "hours", "weeks")),
+                                     F.concat_ws(",", *(F.when(F.grouping(name) == 0, F.lit(name)) for name in traits)).alias("grouped_by"))
+    mean = lambda amount, n: F.try_divide(F.col(amount).cast("double"), F.col(n))
+    # Without people there is no group, not even the one of everybody.
+    return total.where("people > 0").select("grouped_by", *traits, "people", "high", mean("high", "people").alias("high_share"),
+                                            mean("age", "ages").alias("mean_age"), mean("hours", "weeks").alias("mean_hours"))
+
+
+def census_income_cube(spark, root):
+    """One table for an income dashboard: every combination of five traits, with all subtotals."""
+    return income_cube(_person(spark, root))
+
+
+CENSUS_INCOME_CUBE_SQL = """
+SELECT concat_ws(',', CASE WHEN grouping(sex) = 0 THEN 'sex' END, CASE WHEN grouping(race) = 0 THEN 'race' END,
+                 CASE WHEN grouping(education) = 0 THEN 'education' END, CASE WHEN grouping(occupation) = 0 THEN 'occupation' END,
+                 CASE WHEN grouping(native_country) = 0 THEN 'native_country' END) AS grouped_by,
+       sex, race, education, occupation, native_country, count(*) AS people, count(*) FILTER (salary = '>50K') AS high,
+       count(*) FILTER (salary = '>50K') / count(*) AS high_share, avg(age) AS mean_age, avg(hours_per_week) AS mean_hours
+FROM census_person GROUP BY CUBE (sex, race, education, occupation, native_country) HAVING count(*) > 0
+"""
+REPORT_SQL["census_income_cube"] = CENSUS_INCOME_CUBE_SQL
