@@ -5,10 +5,12 @@ All texts, addresses, numbers and labels are made up for the tests.
 
 import gzip
 import hashlib
+import math
 import random
 import re
 import time
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -298,6 +300,25 @@ def test_url_rules_and_model(spark):
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_url_model_decides_by_words_beside_the_listed_ones(spark):
+    urls = [*(f"http://casino-jackpot{i}.net/spin/{i}" for i in range(12)), *(f"http://jackpot{i}.com/garden" for i in range(2)),
+            *(f"http://garden-tools{i}.net/spade/{i}" for i in range(30)), "http://spinjackpot.net/", "http://gardenspade.net/", "http://" + "q" * 3000]
+    pages = spark.createDataFrame([*enumerate(urls), (0, urls[0])], "page_id long, url string")
+    got = url_filter.judge_urls(pages, {}).orderBy("page_id").collect()
+    assert len(got) == len(urls) + 1
+    verdicts = {urls[row.page_id]: (row.words, row.verdict) for row in got}
+    assert verdicts["http://spinjackpot.net/"] == (["spin", "jackpot", "net"], "block")
+    assert verdicts["http://gardenspade.net/"] == (["garden", "spade", "net"], "allow")
+
+    # The same model over plain counters.
+    marked = [bool(url_filter.UNWANTED & set(row.words)) for row in got]
+    bad, good = (Counter(word for row, m in zip(got, marked) for word in row.words if m == side) for side in (True, False))
+    size = len(bad | good) + 1
+    odds = lambda word: math.log((bad[word] + 1) / (bad.total() + size)) - math.log((good[word] + 1) / (good.total() + size))
+    prior = math.log((sum(marked) + 1) / (len(marked) - sum(marked) + 1))
+    assert [row.verdict == "block" for row in got] == [prior + sum(map(odds, row.words)) > 0 for row in got]
+
+
 def test_license_notices_are_found_inside_longer_texts(spark):
     notice = licenses.NOTICES["GPL-3.0-only"]
     texts = [notice, f"{prose(301)} {notice.upper()}. {prose(50)} {notice}", prose(200), None, "", "this work is licensed", LONG + " " + notice]
