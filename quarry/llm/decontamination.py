@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.text import ascii_lower, written
+from quarry.llm.text import ascii_lower, look_up, written
 from quarry.tables import read_table
 
 WINDOW_WORDS = 10
@@ -29,6 +29,46 @@ def benchmark_windows(items: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
             .select("item_id", F.explode(spans).alias("window")).distinct())
 
 
+def _found_in_place(words: DataFrame, grams: DataFrame, lengths: list[int]) -> DataFrame:
+    """Windows by document and place (``doc_id``, ``at``, ``length``, ``window``), found in a broadcast table.
+
+    Place 0 stands for the document itself and has its word count ``n``.
+    """
+    # Position 0 carries the document's word count through the scan and matches no window.
+    places = words.select("doc_id", "words", F.explode(F.sequence(F.lit(0), F.size("words"))).alias("at"))
+    if len(lengths) > 1:
+        places = places.withColumn("span", F.explode(F.array(*map(F.lit, lengths))))
+    else:
+        places = places.withColumn("span", F.lit(lengths[0]))
+    inside = (F.col("at") > 0) & (F.col("at") + F.col("span") - 1 <= F.size("words"))
+    run = F.slice("words", F.greatest("at", F.lit(1)), F.col("span"))
+    probes = places.withColumn("key", F.when(inside, F.xxhash64(run)))
+    return (probes.join(F.broadcast(grams), (F.col("key") == F.col("gram")) & (run == F.col("window")), "left")
+            .where("at = 0 or gram is not null")
+            .select("doc_id", "at", "length", "window", F.when(F.col("at") == 0, F.size("words")).alias("n")))
+
+
+def _found_by_shuffle(words: DataFrame, grams: DataFrame, lengths: list[int]) -> DataFrame:
+    """The same as ``_found_in_place`` for a table of any size.
+
+    Only places and hashes are shuffled.  The words of a document are fetched once, for those
+    with a matching hash, and confirm all of its matches.
+    """
+    starts = lambda length: F.transform(F.sequence(F.lit(1), F.greatest(F.size("words") - length + 1, F.lit(1))), lambda at: F.struct(
+        at.alias("at"), F.when(at + length - 1 <= F.size("words"), F.xxhash64(F.slice("words", at, F.lit(length)))).alias("gram")))
+    probes = words.select("doc_id", F.inline(F.concat(*map(starts, lengths)))).where("gram is not null")
+    uses = written(probes.groupBy("gram").agg(F.count("*").alias("uses")).join(grams.select("gram").distinct(), "gram"), "windows_used")
+    likely = written(look_up(probes, uses, "gram", "uses").select("doc_id", "at", "gram"), "likely_windows")
+    texts = look_up(likely, uses.join(grams, "gram").groupBy("gram").agg(F.first("uses").alias("uses"), F.collect_set("window").alias("windows")), "gram", "uses")
+    by_document = texts.select("doc_id", "at", F.explode("windows").alias("window")).groupBy("doc_id").agg(
+        F.collect_list(F.struct("at", "window")).alias("matches"))
+    same = lambda match: F.slice("words", match["at"], F.size(match["window"])) == match["window"]
+    hits = words.join(by_document, "doc_id").select("doc_id", F.inline(F.filter("matches", same)))
+    none = lambda kind: F.lit(None).cast(kind)
+    return (hits.select("doc_id", "at", F.size("window").alias("length"), "window", none("int").alias("n"))
+            .unionByName(words.select("doc_id", F.lit(0).alias("at"), none("int").alias("length"), none("array<string>").alias("window"), F.size("words").alias("n"))))
+
+
 def contaminated_words(documents: DataFrame, items: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     """Per document its words, the words inside benchmark windows and the items they come from.
 
@@ -44,22 +84,9 @@ def contaminated_words(documents: DataFrame, items: DataFrame, width: int = WIND
     windows = written(benchmark_windows(items, width), "windows")
     grams = windows.select("window", F.size("window").alias("length"), F.xxhash64("window").alias("gram")).distinct()
     lengths = sorted(r[0] for r in grams.select("length").distinct().collect()) or [width]
-    if grams.count() <= BROADCAST_WINDOWS:
-        grams = F.broadcast(grams)
     words = documents.select("doc_id", _words(F.col("text")).alias("words"))
-    # Position 0 carries the document's word count through the scan and matches no window.
-    places = words.select("doc_id", "words", F.explode(F.sequence(F.lit(0), F.size("words"))).alias("at"))
-    if len(lengths) > 1:
-        places = places.withColumn("span", F.explode(F.array(*map(F.lit, lengths))))
-    else:
-        places = places.withColumn("span", F.lit(lengths[0]))
-    inside = (F.col("at") > 0) & (F.col("at") + F.col("span") - 1 <= F.size("words"))
-    run = F.slice("words", F.greatest("at", F.lit(1)), F.col("span"))
-    probes = places.withColumn("key", F.when(inside, F.xxhash64(run)))
-    found = (probes.join(grams, (F.col("key") == F.col("gram")) & (run == F.col("window")), "left")
-             .where("at = 0 or gram is not null")
-             .select("doc_id", "at", "length", "window", F.when(F.col("at") == 0, F.size("words")).alias("n")))
-    found = written(found.distinct(), "window_hits")
+    search = _found_in_place if grams.count() <= BROADCAST_WINDOWS else _found_by_shuffle
+    found = written(search(words, grams, lengths).distinct(), "window_hits")
     names = (found.where("at > 0").select("doc_id", "window").distinct().join(windows, "window")
              .groupBy("doc_id").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items")))
     hits = (found.where("at > 0").select("doc_id", F.explode(F.sequence("at", F.col("at") + F.col("length") - 1)).alias("hit"))

@@ -71,7 +71,9 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates.near_duplicate_groups(table(spark, texts).limit(0)).count() == 0
 
 
-def test_contamination_matches_brute_force(spark):
+@pytest.mark.parametrize("broadcast", [decontamination.BROADCAST_WINDOWS, 0])
+def test_contamination_matches_brute_force(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", broadcast)
     items = [prose(14), prose(10), "Kurz ÉTÉ item", "", None, prose(25)]
     texts = [f"{prose(20)} {items[0].upper()}, {prose(5)}", f"{items[1]}-{items[1]}", "x kurz, ÉtÉ item", "x kurz, ÉTÉ: item", None, "",
              "...", " ".join(items[5].split()[3:14]), " ".join(items[5].split()[3:12]), LONG + " " + items[1]]
