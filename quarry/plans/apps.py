@@ -242,9 +242,10 @@ def genre_keywords(latest: DataFrame, k: int = KEYWORDS) -> DataFrame:
     words = F.transform(F.regexp_extract_all("description", F.lit(r"\p{L}[\p{L}\p{M}]*+"), F.lit(0)), F.lower)
     counts = described.select("primary_genre", F.explode(F.array_distinct(words)).alias("word")).groupBy("primary_genre", "word").agg(F.count("*").alias("apps"))
     sizes = described.groupBy("primary_genre").agg(F.count("*").alias("size"))
-    everyone = described.agg(F.count("*").alias("total"))
+    # One row per genre, so a window over all of them stays small.
+    sizes = sizes.withColumn("total", F.sum("size").over(Window.partitionBy()))
     spread = counts.groupBy("word").agg(F.sum("apps").alias("with_word"))
-    rated = counts.join(spread, "word").join(sizes, "primary_genre").join(F.broadcast(everyone))
+    rated = counts.join(spread, "word").join(sizes, "primary_genre")
     exact = lambda name: F.col(name).cast("decimal(19,0)")
     # share - other_share, times the sizes of the genre and of all others, which are the same for all its words.
     lead = F.when(F.col("size") == F.col("total"), exact("apps")).otherwise(exact("apps") * exact("total") - exact("with_word") * exact("size"))
